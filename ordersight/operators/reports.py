@@ -276,12 +276,13 @@ def supplier_shipping_lag(source, data_dir=None) -> DataFrame:
                .select("order_id", days_between("shipped_date", "order_date").alias("days")))
     per_product = (t.lines().select("order_id", "product_id").join(shipped, "order_id")
                    .groupBy("product_id")
-                   .agg(F.sum("days").alias("d"), F.count(F.lit(1)).alias("n")))
+                   .agg(F.sum("days").alias("d"), F.count("days").alias("n")))
     per_supplier = (per_product.join(t.products().select("product_id", "supplier_id"), "product_id")
                     .groupBy("supplier_id").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))
     named = per_supplier.join(t.suppliers().select("supplier_id", "company_name"), "supplier_id")
     w = Window.orderBy(F.desc("avg_shipping_time"), F.asc("supplier_id"))
-    return (named.select("supplier_id", "company_name", mean_r2("d", "n").alias("avg_shipping_time"))
+    avg = F.when(F.col("n") > 0, mean_r2("d", "n")).cast("decimal(38,2)")
+    return (named.select("supplier_id", "company_name", avg.alias("avg_shipping_time"))
             .withColumn("prev_supplier_time", F.lag("avg_shipping_time").over(w))
             .withColumn("difference",
                         (F.col("avg_shipping_time") - F.col("prev_supplier_time")).cast("decimal(38,2)")))
@@ -290,7 +291,9 @@ def supplier_shipping_lag(source, data_dir=None) -> DataFrame:
 SUPPLIER_SHIPPING_LAG_SQL = f"""
 WITH {LINES_CTE}, {ORDERS_CTE},
 a AS (SELECT s.supplier_id, s.company_name,
-             {cents_ratio_sql("100 * sum(date_diff('day', o.order_date, o.shipped_date))", "count(*)")}
+             CASE WHEN count(date_diff('day', o.order_date, o.shipped_date)) > 0 THEN
+             {cents_ratio_sql("100 * sum(date_diff('day', o.order_date, o.shipped_date))",
+                              "count(date_diff('day', o.order_date, o.shipped_date))")} END
              AS avg_shipping_time
       FROM o JOIN l ON l.order_id = o.order_id
       JOIN products p ON p.product_id = l.product_id
