@@ -437,29 +437,3 @@ def update_emails(source, data_dir=None, output_dir: str | None = None) -> DataF
     result = replay_requests(t, requests=t.crud_requests().where(F.col("op") == "set_email"))
     write_table(result.rejected, f"{root}/rejected")
     return write_table(result.customers, f"{root}/customers_crud")
-
-
-def crud_customers_after_requests(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
-    """Customer register after replaying the whole request log (batch form)."""
-    t = as_tables(source, data_dir)
-    root = output_dir or scratch_dir(t.spark, "replay")
-    result = replay_requests(t)
-    write_table(result.rejected, f"{root}/rejected")
-    write_table(result.orders, f"{root}/orders_crud")
-    return write_table(result.customers, f"{root}/customers_crud")
-
-
-def crud_orders_after_requests(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
-    """Order register after replaying the whole request log (batch form)."""
-    t = as_tables(source, data_dir)
-    root = output_dir or scratch_dir(t.spark, "replay")
-    result = replay_requests(t)
-    write_table(result.rejected, f"{root}/rejected")
-    return write_table(result.orders, f"{root}/orders_crud")
-
-
-def crud_rejected_requests(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
-    """Requests that fail when the log is replayed, with the first failed rule."""
-    t = as_tables(source, data_dir)
-    root = output_dir or scratch_dir(t.spark, "replay")
-    return write_table(replay_requests(t).rejected, f"{root}/rejected")
