@@ -52,3 +52,11 @@ def approx_top_products_by_lines(source, data_dir=None, share: float = 0.01) ->
     counts = t.lines().groupBy("product_id").agg(F.count(F.lit(1)).alias("estimated_lines"))
     total = t.lines().agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col("estimated_lines") >= F.lit(share) * total)
+
+
+APPROX_TOP_PRODUCTS_BY_LINES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details)
+SELECT product_id, count(*) AS estimated_lines FROM l
+GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM l)
+"""

@@ -56,3 +56,13 @@ def upsert_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order_headers files of ``data_dir`` into a fresh orders table."""
     root = scratch_dir(spark, "upsert-headers")
     return upsert_headers_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
+
+
+UPSERT_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_details"
+
+UPSERT_ORDER_HEADERS_SQL = """
+SELECT DISTINCT order_id, rtrim(customer_id) AS customer_id, employee_id, order_date, required_date,
+       shipped_date, ship_via, freight, ship_name, ship_address, ship_city, ship_region, ship_postal_code,
+       ship_country
+FROM order_headers
+"""
