@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from ordersight.session import checkpoint_root
 
 
-def number_rows(df: DataFrame, order_cols: list[str], start_after: Column | int = 0,
+def number_rows(df: DataFrame, order_cols: list[str | Column], start_after: Column | int = 0,
                 out_col: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = start_after + position of the row under ``order_cols``.
 
     ``order_cols`` must order the rows totally (end with a unique column).
+    Names sort ascending with nulls first; pass sort Columns for other orders.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [F.col(c).asc_nulls_first() for c in order_cols]
+    ordered = [c if isinstance(c, Column) else F.col(c).asc_nulls_first() for c in order_cols]
     ranged = (df.repartitionByRange(n, *ordered)
               .sortWithinPartitions(*ordered)
               .withColumn("_part", F.spark_partition_id())
@@ -44,3 +45,24 @@ def number_rows(df: DataFrame, order_cols: list[str], start_after: Column | int
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(out_col, (start + F.col("_offset") + F.col("_local") + 1).cast("long"))
             .drop("_part", "_local", "_offset"))
+
+
+def neighbour_value(df: DataFrame, order_cols: list[str | Column], value_col: str, out_col: str,
+                    offset: int = 1, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out_col`` = ``value_col`` of the row ``offset`` places later in the
+    total order ``order_cols`` (earlier for a negative offset), among rows with
+    equal ``partition_cols``; null where there is none.
+
+    This is ``lead``/``lag`` over a window, without the window's cost at scale:
+    rows are numbered by :func:`number_rows`, which range-partitions on the
+    full sort key (so one huge group spreads over many tasks), and each row
+    meets its neighbour through an equi-join on the unique position.
+    """
+    numbered = number_rows(df, [*partition_cols, *order_cols], out_col="_pos")
+    other = numbered.select((F.col("_pos") - offset).alias("_npos"), F.col(value_col).alias(out_col),
+                            *[F.col(c).alias(f"_n_{c}") for c in partition_cols])
+    cond = numbered["_pos"] == other["_npos"]
+    for c in partition_cols:
+        cond = cond & numbered[c].eqNullSafe(other[f"_n_{c}"])
+    return (numbered.join(other, cond, "left")
+            .drop("_pos", "_npos", *[f"_n_{c}" for c in partition_cols]))

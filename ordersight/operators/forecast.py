@@ -42,9 +42,8 @@ def shipping_delay_forecast(source, data_dir=None, split=dt.date(2024, 7, 1)) ->
                 .agg(F.percentile_approx(days_between("shipped_date", "order_date"), 0.5, 100000)
                      .cast("double")).scalar())
     test = orders.where((F.col("order_date") >= F.lit(split)) & F.col("shipped_date").isNotNull())
-    # One row per shipper: a bounded side.
     return (test.select("order_id", "ship_via")
-            .join(F.broadcast(model), test["ship_via"].eqNullSafe(model["ship_via"]), "left")
+            .join(model, test["ship_via"].eqNullSafe(model["ship_via"]), "left")
             .select("order_id", F.coalesce("predicted_days", fallback).alias("predicted_days")))
 
 
@@ -94,7 +93,7 @@ def monthly_revenue_forecast(source, data_dir=None, horizon: int = 6) -> DataFra
     series = monthly_category_revenue(t).select(
         "category_id", (F.col("y") * 12 + F.col("m") - 1).alias("t"), F.col("revenue").cast("double"))
     forecast = series.groupBy("category_id").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
-    categories = F.broadcast(t.categories().select("category_id", "category_name"))
+    categories = t.categories().select("category_id", "category_name")
     return (forecast.join(categories, "category_id", "left")
             .select("category_id", "category_name", "forecast_year", "forecast_month",
                     F.round("forecast_revenue", 2).cast("decimal(38,2)").alias("forecast_revenue"), "method"))

@@ -89,7 +89,7 @@ def product_price_band(source, data_dir=None, keys=None,
     if keys is not None:
         names = key_frame(t.spark, keys, "product_name", "string", None).distinct()
         products = products.join(names, "product_name", "left_semi")
-    categories = F.broadcast(t.categories().select("category_id", "category_name"))
+    categories = t.categories().select("category_id", "category_name")
     return (products.join(categories, "category_id")
             .select("product_name", "category_name", price2("unit_price").alias("unit_price"),
                     band(price2("unit_price"), low, high, *labels).alias("price_category")))

@@ -33,10 +33,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.keys import number_rows
+from ordersight.functions.keys import neighbour_value, number_rows
 from ordersight.plans.writes import write_table
 from ordersight.session import checkpoint_root, scratch_dir
 from ordersight.sources.tables import as_tables
@@ -305,10 +305,9 @@ def _email_intervals(people: DataFrame, set_emails: DataFrame) -> DataFrame:
     changes = (set_emails.where(F.col("ok"))
                .select("customer_id", F.col("seq").alias("start"), "email")
                .join(people.select("customer_id", "death"), "customer_id"))
-    events = firsts.unionByName(changes)
-    w = Window.partitionBy("customer_id").orderBy("start")
-    nxt = F.lead("start").over(w)
-    return (events.withColumn("end", F.coalesce(nxt, F.col("death"), F.lit(INFINITY)))
+    events = neighbour_value(firsts.unionByName(changes), ["start"], "start", "_next",
+                             partition_cols=("customer_id",))
+    return (events.withColumn("end", F.coalesce(F.col("_next"), F.col("death"), F.lit(INFINITY)))
             .where(F.col("email").isNotNull())
             .select("email", F.col("customer_id").alias("holder"), "start", "end"))
 

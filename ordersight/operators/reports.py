@@ -25,6 +25,7 @@ from ordersight.functions.measures import (band, days_between, full_name, gross,
                                            order_totals, pct_r2, price2, r2, year_bounds)
 from ordersight.functions.sqltext import (LINES_CTE, ORDERS_CTE, cents_ratio_sql, gross_sql,
                                           mean2_sql, net_sql, pct_sql, r2_sql)
+from ordersight.functions.keys import neighbour_value
 from ordersight.sources.tables import as_tables
 
 
@@ -268,8 +269,9 @@ def supplier_shipping_lag(source, data_dir=None) -> DataFrame:
     """Line-weighted mean shipping days per supplier, slowest first, with the step
     from the previous supplier.
 
-    Days per line are summed per product, then per supplier, so the ordered
-    window at the end only sees one row per supplier.
+    Days per line are summed per product, then per supplier. The previous
+    supplier in the ranking is found by a distributed numbering and a join on
+    position, so no step holds all suppliers in one task.
     """
     t = as_tables(source, data_dir)
     shipped = (t.orders().where(F.col("shipped_date").isNotNull())
@@ -280,12 +282,13 @@ def supplier_shipping_lag(source, data_dir=None) -> DataFrame:
     per_supplier = (per_product.join(t.products().select("product_id", "supplier_id"), "product_id")
                     .groupBy("supplier_id").agg(F.sum("d").alias("d"), F.sum("n").alias("n")))
     named = per_supplier.join(t.suppliers().select("supplier_id", "company_name"), "supplier_id")
-    w = Window.orderBy(F.desc("avg_shipping_time"), F.asc("supplier_id"))
     avg = F.when(F.col("n") > 0, mean_r2("d", "n")).cast("decimal(38,2)")
-    return (named.select("supplier_id", "company_name", avg.alias("avg_shipping_time"))
-            .withColumn("prev_supplier_time", F.lag("avg_shipping_time").over(w))
+    ranked = named.select("supplier_id", "company_name", avg.alias("avg_shipping_time"))
+    order = [F.col("avg_shipping_time").desc_nulls_last(), F.col("supplier_id").asc()]
+    return (neighbour_value(ranked, order, "avg_shipping_time", "prev_supplier_time", offset=-1)
             .withColumn("difference",
-                        (F.col("avg_shipping_time") - F.col("prev_supplier_time")).cast("decimal(38,2)")))
+                        (F.col("avg_shipping_time") - F.col("prev_supplier_time")).cast("decimal(38,2)"))
+            .orderBy(*order))
 
 
 SUPPLIER_SHIPPING_LAG_SQL = f"""
@@ -533,9 +536,10 @@ def product_share_of_category(source, data_dir=None) -> DataFrame:
                 .join(t.categories().select("category_id", "category_name"), "category_id")
                 .groupBy("category_id", "category_name", "product_name")
                 .agg(F.sum("n").cast("bigint").alias("count_of_product")))
-    total = F.sum("count_of_product").over(Window.partitionBy("category_id"))
-    return per_name.select("category_name", "product_name", "count_of_product",
-                           pct_r2("count_of_product", total).alias("percent"))
+    totals = per_name.groupBy("category_id").agg(F.sum("count_of_product").alias("_total"))
+    return (per_name.join(totals, "category_id")
+            .select("category_name", "product_name", "count_of_product",
+                    pct_r2("count_of_product", F.col("_total")).alias("percent")))
 
 
 PRODUCT_SHARE_OF_CATEGORY_SQL = f"""

@@ -75,7 +75,7 @@ def product_scorecard(source, data_dir=None, labels=("cheap", "medium", "expensi
     per_product = (t.lines().groupBy("product_id")
                    .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units_sold"),
                         F.sum(net()).alias("net_sum")))
-    categories = F.broadcast(t.categories().select("category_id", "category_name"))
+    categories = t.categories().select("category_id", "category_name")
     return (t.products().join(per_product, "product_id", "left").join(categories, "category_id", "left")
             .select("product_id", "product_name", "category_name",
                     F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
@@ -181,7 +181,7 @@ def category_year_growth(source, data_dir=None) -> DataFrame:
         "order_id", F.year("order_date").alias("order_year"))
     per_product = (t.lines().join(years, "order_id")
                    .groupBy("product_id", "order_year").agg(F.sum(net()).alias("s")))
-    categories = F.broadcast(t.categories().select("category_id", "category_name"))
+    categories = t.categories().select("category_id", "category_name")
     per_cat = (per_product.join(t.products().select("product_id", "category_id"), "product_id")
                .join(categories, "category_id")
                .groupBy("category_id", "category_name", "order_year").agg(F.sum("s").alias("r")))
@@ -248,8 +248,7 @@ def shipper_performance(source, data_dir=None) -> DataFrame:
                 F.sum(days).alias("d"), F.count(days).alias("timed"),
                 F.count(F.when(shipped & (F.col("shipped_date") > F.col("required_date")), 1)).alias("late_orders"),
                 F.sum(price2("freight")).alias("freight_total")))
-    # shippers is a fixed list of a few rows.
-    return (per.join(F.broadcast(t.shippers().select("shipper_id", "company_name")), "shipper_id")
+    return (per.join(t.shippers().select("shipper_id", "company_name"), "shipper_id")
             .select("shipper_id", "company_name", "order_year", "orders", "shipped_orders",
                     F.when(F.col("timed") > 0, mean_r2("d", "timed"))
                     .cast("decimal(38,2)").alias("avg_ship_days"),
