@@ -4,9 +4,9 @@ Each table is read from ``<data_dir>/<name>.parquet`` with its declared schema
 (nothing is inferred). :class:`Tables` also provides the de-duplicated views
 that every report starts from:
 
-* ``lines()``  -- distinct rows of ``order_details``
-* ``orders()`` -- distinct rows of ``order_headers``, customer ids without
-  trailing blanks
+* ``lines()``  -- distinct rows of ``order_details`` (one per order and product)
+* ``orders()`` -- distinct rows of ``order_headers`` (one per order id),
+  customer ids without trailing blanks
 
 Both are hash-partitioned by ``order_id`` before the de-duplication, so the
 one shuffle that removes copies also co-locates lines with their order header:
@@ -134,14 +134,24 @@ class Tables:
         return self._cache[key]
 
     def lines(self) -> DataFrame:
-        """Distinct order lines, partitioned by order_id."""
+        """Distinct order lines, partitioned by order_id.
+
+        Rows that agree on (order_id, product_id) are copies, so one row per
+        key is the distinct rows. De-duplicating on the key (rather than on
+        every column) lets the optimizer drop the columns a job never uses
+        from the scan and the shuffle.
+        """
         return self._memo("lines", lambda: self.raw("order_details")
-                          .repartition("order_id").distinct())
+                          .repartition("order_id").dropDuplicates(["order_id", "product_id"]))
 
     def orders(self) -> DataFrame:
-        """Distinct order headers, partitioned by order_id, customer_id right-trimmed."""
+        """Distinct order headers, partitioned by order_id, customer_id right-trimmed.
+
+        Rows that agree on order_id are copies; as for :meth:`lines`, keeping
+        one row per key reads only the header columns a job uses.
+        """
         return self._memo("orders", lambda: self.raw("order_headers")
-                          .repartition("order_id").distinct()
+                          .repartition("order_id").dropDuplicates(["order_id"])
                           .withColumn("customer_id", trim_trailing(F.col("customer_id"))))
 
     def products(self) -> DataFrame:
@@ -170,7 +180,7 @@ class Tables:
 
     def crud_requests(self) -> DataFrame:
         """Distinct change requests (copies delivered twice count once)."""
-        return self._memo("crud_requests", lambda: self.raw("crud_requests").distinct())
+        return self._memo("crud_requests", lambda: self.raw("crud_requests").dropDuplicates(["request_id"]))
 
 
 def as_tables(source, data_dir: str | None = None) -> Tables:
