@@ -7,6 +7,7 @@ leaves the same files as running it once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,32 +59,40 @@ def judge_table(t, name: str) -> DataFrame:
     return judged.withColumn("reason", reason).drop(*helpers)
 
 
-def load_order_tables(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
+def _load_one(t, name: str, root: str) -> tuple:
+    judged = judge_table(t, name).checkpoint()
+    bad = judged.where(F.col("reason").isNotNull())
+    kept = judged.where(F.col("reason").isNull()).drop("reason")
+    if "customer_id" in kept.columns and dict(kept.dtypes)["customer_id"] == "string":
+        kept = kept.withColumn("customer_id", trim_trailing(F.col("customer_id")))
+    kept = kept.select([F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+    kept.write.mode("overwrite").parquet(f"{root}/tables/{name}")
+    distinct_rows, quarantined = judged.agg(
+        F.count(F.lit(1)), F.count(F.col("reason"))).first()
+    rows_read = t.raw(name).count()
+    return (name, rows_read, rows_read - distinct_rows, quarantined, distinct_rows - quarantined)
+
+
+def load_order_tables(source, data_dir=None, output_dir: str | None = None,
+                      parallel_tables: int = 4) -> DataFrame:
     """Load every table with its declared schema, drop exact copies, quarantine rows
     that break key or reference rules, and write the kept rows as typed tables.
 
     Writes ``<output_dir>/tables/<name>`` and ``<output_dir>/quarantine/<name>``
     (the quarantined rows with their reason). Customer ids lose trailing blanks
     in the kept tables. Returns one row of counts per table.
+
+    Each table's verdicts are computed once (checkpointed), then both outputs
+    and the counts are taken from them. The tables are independent jobs, so up
+    to ``parallel_tables`` of them are submitted at once and small tables do not
+    leave the cluster idle while a large one runs.
     """
     t = as_tables(source, data_dir)
     spark = t.spark
     root = output_dir or scratch_dir(spark, "load")
-    summary = []
-    for name in TABLE_NAMES:
-        judged = judge_table(t, name).checkpoint()
-        bad = judged.where(F.col("reason").isNotNull())
-        kept = judged.where(F.col("reason").isNull()).drop("reason")
-        if "customer_id" in kept.columns and dict(kept.dtypes)["customer_id"] == "string":
-            kept = kept.withColumn("customer_id", trim_trailing(F.col("customer_id")))
-        kept = kept.select([F.col(f.name).cast(f.dataType) for f in schema_of(name).fields])
-        bad.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
-        kept.write.mode("overwrite").parquet(f"{root}/tables/{name}")
-        rows_read = t.raw(name).count()
-        distinct_rows = judged.count()
-        quarantined = spark.read.parquet(f"{root}/quarantine/{name}").count()
-        kept_rows = spark.read.parquet(f"{root}/tables/{name}").count()
-        summary.append((name, rows_read, rows_read - distinct_rows, quarantined, kept_rows))
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        summary = list(pool.map(lambda name: _load_one(t, name, root), TABLE_NAMES))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
