@@ -8,6 +8,8 @@ from ordersight.plans import etl
 
 
 def _shop(spark):
+    # A made-up shop: a copied header, a header naming no customer, a null key,
+    # a copied line, two lines sharing a key and a line naming no order.
     return tables(
         spark,
         order_headers=[header(1, "ALFKI  ", 1, D(2024, 1, 5)), header(1, "ALFKI  ", 1, D(2024, 1, 5)),

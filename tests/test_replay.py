@@ -66,11 +66,18 @@ def test_dependent_requests(spark):
     assert expected[2][2] == "duplicate_email" and expected[2][6] == "unknown_customer"
 
 
+def _reader(folder: str):
+    con = duckdb.connect()
+
+    def read(name: str) -> list[tuple]:
+        return con.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").fetchall()
+    return read
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_replay_on_whole_tables(spark, scale):
     folder = sf_dir(scale)
-    con = duckdb.connect()
-    read = lambda name: con.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").fetchall()
+    read = _reader(folder)
     expected = _expected(read("customers_crud"), read("orders_crud"), read("crud_requests"))
     result = records.replay_requests(spark, folder)
     _check(result, expected)
@@ -78,8 +85,7 @@ def test_replay_on_whole_tables(spark, scale):
 
 def test_single_kind_batches(spark):
     folder = sf_dir("sf0.01")
-    con = duckdb.connect()
-    read = lambda name: con.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").fetchall()
+    read = _reader(folder)
     reqs = [r for r in read("crud_requests") if r[1] == "set_email"]
     ec, _, er = _expected(read("customers_crud"), read("orders_crud"), reqs)
     got = records.update_emails(spark, folder)
