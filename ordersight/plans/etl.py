@@ -114,21 +114,20 @@ LINE_SCHEMA = ("order_id bigint, product_id bigint, order_date date, customer_id
                "order_year int, order_month int")
 
 
-def write_partitioned_lines(source, data_dir=None, output_path: str | None = None,
-                            files_per_month: int = 4) -> DataFrame:
+def write_partitioned_lines(source, data_dir=None, output_path: str | None = None) -> DataFrame:
     """Write the sales lines partitioned into order_year=/order_month= folders.
 
-    Rows are spread over ``files_per_month`` writer tasks per month (a hash of
-    the order id picks the task), so no single task writes a whole month and
-    no month is split into a file per upstream partition. A rerun replaces
-    the whole table.
+    The rows are rebalanced on the month columns before the write: adaptive
+    execution splits a month larger than the advisory partition size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) over several writer
+    tasks and packs small months together. Files then keep about that size,
+    however large one month grows, and no month is written as a file per
+    upstream partition. A rerun replaces the whole table.
     """
     t = as_tables(source, data_dir)
     path = output_path or scratch_dir(t.spark, "sales-lines")
-    lines = sales_lines(t)
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
-    (lines.repartition("order_year", "order_month", spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+    lines = sales_lines(t).hint("rebalance", "order_year", "order_month")
+    (lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("order_year", "order_month").parquet(path))
     return t.spark.read.schema(LINE_SCHEMA).parquet(path).select(*LINE_COLUMNS)
 

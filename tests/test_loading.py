@@ -49,7 +49,7 @@ def test_partitioned_lines_layout_and_rerun(spark):
                   order_details=[line(1, 10, 2.0, 3), line(2, 10, 2.0, 1), line(2, 11, 1.5, 2, 0.1),
                                  line(3, 10, 1.0, 1)])
     for _ in range(2):
-        got = etl.write_partitioned_lines(shop, output_path=out, files_per_month=2)
+        got = etl.write_partitioned_lines(shop, output_path=out)
     assert got.count() == 4
     months = sorted(d for d in os.listdir(out) if d.startswith("order_year="))
     assert months == ["order_year=2024", "order_year=__HIVE_DEFAULT_PARTITION__"]
