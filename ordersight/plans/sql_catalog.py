@@ -14,8 +14,10 @@ keeps such keys with nulls (a missing date count is then ``coalesce(n, 0)``).
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ordersight.operators.records import customers_without_orders, orders_with_customer_names
-from ordersight.sources.tables import TABLE_NAMES, as_tables
+from ordersight.sources.tables import TABLE_NAMES, as_tables, trim_trailing
 
 _NET = ("CAST(unit_price AS DECIMAL(12,2)) * quantity * (1.00 - CAST(discount AS DECIMAL(4,2)))")
 
@@ -66,8 +68,11 @@ def register_catalog(source, data_dir=None) -> list[str]:
     for name in TABLE_NAMES:
         t.raw(name).createOrReplaceTempView(name)
         names.append(name)
-    t.lines().createOrReplaceTempView("order_lines")
-    t.orders().createOrReplaceTempView("order_list")
+    # Whole-row DISTINCT here: the same rows as lines() and orders(), in a form
+    # that Spark can decorrelate when a table function reads it under LATERAL.
+    t.raw("order_details").distinct().createOrReplaceTempView("order_lines")
+    (t.raw("order_headers").distinct().withColumn("customer_id", trim_trailing(F.col("customer_id")))
+     .createOrReplaceTempView("order_list"))
     orders_with_customer_names(t, view_name="orders_with_customer_names")
     customers_without_orders(t, view_name="customers_without_orders")
     names += ["order_lines", "order_list", "orders_with_customer_names", "customers_without_orders"]
