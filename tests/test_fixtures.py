@@ -184,3 +184,12 @@ def test_reporting_chain_handles_cycles_and_dangling_managers(spark):
 def test_team_sales_roll_up_whole_subtrees(shop):
     got = {r.employee_id: (r.team_size, r.team_orders) for r in hierarchy.manager_team_sales(shop).collect()}
     assert got == {1: (2, 4), 2: (1, 2), 3: (0, 0)}
+
+
+def test_text_lookups_take_a_single_key(shop):
+    history = lookups.customer_order_history(shop, keys="AAAAAA").collect()
+    assert history and {r.customer_id for r in history} == {"AAAAAA"}
+    assert lookups.customer_order_history(shop, keys="NOPE").count() == 0
+    assert [r.status for r in lookups.customer_status(shop, keys="DDDDDD").collect()] == ["inactive"]
+    bands = {(r.product_name, r.price_category) for r in lookups.product_price_band(shop, keys="Tea").collect()}
+    assert bands == {("Tea", "cheap"), ("Tea", "medium")}
