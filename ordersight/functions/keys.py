@@ -66,3 +66,21 @@ def neighbour_value(df: DataFrame, order_cols: list[str | Column], value_col: st
         cond = cond & numbered[c].eqNullSafe(other[f"_n_{c}"])
     return (numbered.join(other, cond, "left")
             .drop("_pos", "_npos", *[f"_n_{c}" for c in partition_cols]))
+
+
+def ntile(df: DataFrame, order_cols: list[str | Column], buckets: int, out_col: str) -> DataFrame:
+    """Add ``out_col`` = ``ntile(buckets)`` over the total order ``order_cols``.
+
+    Same tiles as the SQL window function (the first ``n % buckets`` tiles
+    hold one row more), computed from the row's position under
+    :func:`number_rows` and the row count, so no window gathers every row
+    into one task.
+    """
+    n = df.count()
+    q, r = divmod(n, buckets)
+    big = r * (q + 1)
+    numbered = number_rows(df, order_cols, out_col="_pos")
+    first_tiles = F.expr(f"(_pos - 1) div {q + 1} + 1")
+    tile = first_tiles if q == 0 else F.when(F.col("_pos") <= big, first_tiles).otherwise(
+        F.expr(f"(_pos - 1 - {big}) div {q} + {r + 1}"))
+    return numbered.withColumn(out_col, tile.cast("int")).drop("_pos")

@@ -35,13 +35,12 @@ def shipping_delay_forecast(source, data_dir=None, split=dt.date(2024, 7, 1)) ->
     """Predicted delay for every shipped order dated from ``split`` on, learned
     only from orders dated before it."""
     t = as_tables(source, data_dir)
-    orders = t.orders()
-    train = orders.where(F.col("order_date") < F.lit(split))
+    train = t.orders(where=F.col("order_date") < F.lit(split))
     model = shipping_delay_model(train)
     fallback = (train.where(F.col("shipped_date").isNotNull())
                 .agg(F.percentile_approx(days_between("shipped_date", "order_date"), 0.5, 100000)
                      .cast("double")).scalar())
-    test = orders.where((F.col("order_date") >= F.lit(split)) & F.col("shipped_date").isNotNull())
+    test = t.orders(where=(F.col("order_date") >= F.lit(split)) & F.col("shipped_date").isNotNull())
     return (test.select("order_id", "ship_via")
             .join(model, test["ship_via"].eqNullSafe(model["ship_via"]), "left")
             .select("order_id", F.coalesce("predicted_days", fallback).alias("predicted_days")))

@@ -387,7 +387,7 @@ def last_week_orders(source, data_dir=None, days: int = 7) -> DataFrame:
     """Orders dated from the latest order date minus ``days`` up to it, inclusive."""
     t = as_tables(source, data_dir)
     latest = t.raw("order_headers").agg(F.max("order_date")).scalar()
-    return (t.orders().where(F.col("order_date").between(F.date_sub(latest, days), latest))
+    return (t.orders(where=F.col("order_date").between(F.date_sub(latest, days), latest))
             .select("order_id", "order_date"))
 
 
@@ -437,7 +437,7 @@ def latest_year_order_customers(source, data_dir=None) -> DataFrame:
     t = as_tables(source, data_dir)
     latest_year = t.raw("order_headers").agg(F.max(F.year("order_date"))).scalar()
     lo, hi = year_bounds(latest_year)
-    in_year = t.orders().where((F.col("order_date") >= lo) & (F.col("order_date") < hi))
+    in_year = t.orders(where=(F.col("order_date") >= lo) & (F.col("order_date") < hi))
     return (in_year.select("customer_id")
             .join(t.customers().select("customer_id", "company_name"), "customer_id")
             .select("company_name"))
@@ -456,7 +456,7 @@ def inactive_customers(source, data_dir=None, as_of=dt.date(2024, 12, 31), month
     including customers who never ordered. Namesakes repeat."""
     t = as_tables(source, data_dir)
     cutoff = F.add_months(F.lit(as_of), -months)
-    active = (t.orders().where(F.col("order_date") > cutoff)
+    active = (t.orders(where=F.col("order_date") > cutoff)
               .select("customer_id").where(F.col("customer_id").isNotNull()))
     return t.customers().join(active, "customer_id", "left_anti").select("company_name")
 
@@ -502,7 +502,7 @@ def product_avg_price_in_period(source, data_dir=None, start=dt.date(2024, 7, 1)
     on a tenth of all lines does not become one window partition.
     """
     t = as_tables(source, data_dir)
-    in_period = t.orders().where(F.col("order_date").between(F.lit(start), F.lit(end))).select("order_id")
+    in_period = t.orders(where=F.col("order_date").between(F.lit(start), F.lit(end))).select("order_id")
     kept = t.lines().select("order_id", "product_id").join(in_period, "order_id")
     named = t.products().select("product_id", "product_name", price2("unit_price").alias("price"))
     per_product = kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))

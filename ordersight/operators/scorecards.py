@@ -215,8 +215,8 @@ def new_customers_latest_year(source, data_dir=None) -> DataFrame:
     y = t.raw("order_headers").agg(F.max(F.year("order_date"))).scalar()
     lo, _ = year_bounds(y - 1)
     _, hi = year_bounds(y)
-    recent = (t.orders().where((F.col("order_date") >= lo) & (F.col("order_date") < hi)
-                               & F.col("customer_id").isNotNull())
+    recent = (t.orders(where=(F.col("order_date") >= lo) & (F.col("order_date") < hi)
+                                & F.col("customer_id").isNotNull())
               .withColumn("in_y", F.year("order_date") == y))
     per_customer = (recent.groupBy("customer_id")
                     .agg(F.count(F.when(F.col("in_y"), 1)).alias("orders_in_year"),

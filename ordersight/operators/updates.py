@@ -110,7 +110,7 @@ def stock_after_orders(t, order_ids: DataFrame | None = None) -> DataFrame:
     """
     if order_ids is None:
         latest = t.raw("order_headers").agg(F.max("order_date")).scalar()
-        order_ids = t.orders().where(F.col("order_date") == latest).select("order_id")
+        order_ids = t.orders(where=F.col("order_date") == latest).select("order_id")
     qty = (t.lines().join(order_ids.select("order_id"), "order_id", "left_semi")
            .groupBy("product_id").agg(F.sum("quantity").alias("_q")))
     stock = F.col("units_in_stock").cast("int")
@@ -182,7 +182,7 @@ def slow_products(t, fewer_than: int = 10) -> DataFrame:
     """product_id and line count of products with 1 to fewer_than-1 lines in the latest year."""
     latest_year = t.raw("order_headers").agg(F.max(F.year("order_date"))).scalar()
     lo, hi = year_bounds(latest_year)
-    in_year = t.orders().where((F.col("order_date") >= lo) & (F.col("order_date") < hi)).select("order_id")
+    in_year = t.orders(where=(F.col("order_date") >= lo) & (F.col("order_date") < hi)).select("order_id")
     return (t.lines().join(in_year, "order_id", "left_semi")
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_in_year"))
             .where(F.col("lines_in_year") < fewer_than))

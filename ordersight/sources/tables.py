@@ -16,7 +16,7 @@ the fact table crosses the network once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -144,15 +144,26 @@ class Tables:
         return self._memo("lines", lambda: self.raw("order_details")
                           .repartition("order_id").dropDuplicates(["order_id", "product_id"]))
 
-    def orders(self) -> DataFrame:
+    def orders(self, where: Column | None = None) -> DataFrame:
         """Distinct order headers, partitioned by order_id, customer_id right-trimmed.
 
         Rows that agree on order_id are copies; as for :meth:`lines`, keeping
         one row per key reads only the header columns a job uses.
+
+        ``where`` filters the stored rows before copies are removed. Copies
+        are identical, so the result equals filtering afterwards, but the
+        predicate reaches the Parquet scan (a filter on a non-key column cannot
+        pass the de-duplication), and row groups outside a date range are
+        skipped. It sees customer_id as stored, trailing blanks included.
         """
-        return self._memo("orders", lambda: self.raw("order_headers")
-                          .repartition("order_id").dropDuplicates(["order_id"])
-                          .withColumn("customer_id", trim_trailing(F.col("customer_id"))))
+        if where is None:
+            return self._memo("orders", lambda: self._distinct_orders(self.raw("order_headers")))
+        return self._distinct_orders(self.raw("order_headers").where(where))
+
+    @staticmethod
+    def _distinct_orders(headers: DataFrame) -> DataFrame:
+        return (headers.repartition("order_id").dropDuplicates(["order_id"])
+                .withColumn("customer_id", trim_trailing(F.col("customer_id"))))
 
     def products(self) -> DataFrame:
         return self.raw("products")

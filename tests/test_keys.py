@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordersight.functions.keys import neighbour_value, number_rows
+from ordersight.functions.keys import neighbour_value, ntile, number_rows
 
 
 def _rows(n=3000, seed=7):
@@ -49,3 +50,11 @@ def test_neighbour_value_without_groups(spark):
     got = neighbour_value(df, order, "id", "prev_id", offset=-1)
     want = df.withColumn("prev_id", F.lag("id").over(Window.orderBy(*order)))
     assert sorted(got.collect(), key=lambda r: r.id) == sorted(want.collect(), key=lambda r: r.id)
+
+
+@pytest.mark.parametrize("n,buckets", [(0, 5), (3, 5), (5, 5), (17, 5), (101, 4)])
+def test_ntile_matches_window_ntile(spark, n, buckets):
+    df = spark.createDataFrame(_rows(n) if n else [], "id long, g int, k int, v double")
+    got = ntile(df, ["k", "id"], buckets, "t")
+    want = df.withColumn("t", F.ntile(buckets).over(Window.orderBy("k", "id")))
+    assert sorted((r.id, r.t) for r in got.collect()) == sorted((r.id, r.t) for r in want.collect())
