@@ -75,7 +75,7 @@ FORBIDDEN = ["CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 
 def test_no_python_or_cartesian_nodes(spark, shop):
     jobs = []
-    for name in ["reports", "olap", "lookups", "scorecards", "segments", "sketches", "integrity", "hierarchy"]:
+    for name in ["reports", "drivers", "olap", "lookups", "scorecards", "segments", "sketches", "integrity", "hierarchy"]:
         module = importlib.import_module(f"ordersight.operators.{name}")
         jobs += [fn for attr, fn in vars(module).items()
                  if callable(fn) and hasattr(module, attr.upper() + "_SQL")]
