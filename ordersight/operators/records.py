@@ -126,6 +126,26 @@ WHERE NOT EXISTS (SELECT 1 FROM orders_crud o WHERE o.customer_id = c.customer_i
 # ---------------------------------------------------------------- single-kind batches
 
 
+def apply_defaults(rows: DataFrame, defaults: dict[str, F.Column]) -> DataFrame:
+    """Add each column of ``defaults`` that ``rows`` omits, with its default value.
+
+    A column that is present keeps its values, nulls included: a default
+    fills an omitted column, never an explicit null.
+    """
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return rows.withColumns(missing) if missing else rows
+
+
+def cascade_delete(child: DataFrame, fk: str, deleted_keys: DataFrame, key: str | None = None) -> DataFrame:
+    """The rows of ``child`` whose ``fk`` names none of ``deleted_keys``.
+
+    Rows with a null ``fk`` reference nothing and stay. One anti-join on the
+    key; the deleted keys should be distinct.
+    """
+    keys = deleted_keys.select(F.col(key or fk).alias("_deleted"))
+    return child.join(keys, child[fk] == keys["_deleted"], "left_anti")
+
+
 def _requests(t, op: str) -> DataFrame:
     return t.crud_requests().where(F.col("op") == op)
 
@@ -161,9 +181,11 @@ def accepted_customers(t) -> tuple[DataFrame, DataFrame]:
     start = t.customers_crud().agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     accepted = number_rows(judged.where(F.col("reason").isNull()), ["requested_at", "request_id"],
                            start, out_col="customer_id_new")
-    rows = accepted.select(F.col("customer_id_new").alias("customer_id"), "name", "email",
-                           F.col("requested_at").alias("created_at"))
-    return rows, rejected.select("request_id", "op", "reason")
+    # A new customer's created_at is the time of its request.
+    rows = apply_defaults(accepted.select(F.col("customer_id_new").alias("customer_id"), "name", "email",
+                                          "requested_at"),
+                          {"created_at": F.col("requested_at")})
+    return rows.select(*CUSTOMER_COLS), rejected.select("request_id", "op", "reason")
 
 
 def insert_customers(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
@@ -208,9 +230,11 @@ def accepted_orders(t) -> tuple[DataFrame, DataFrame]:
     start = t.orders_crud().agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
     accepted = number_rows(reqs.where(F.col("reason").isNull()), ["requested_at", "request_id"],
                            start, out_col="order_id")
-    rows = accepted.select("order_id", "customer_id", F.col("requested_at").alias("order_date"),
-                           F.col("total_amount").cast("decimal(10,2)"))
-    return rows, reqs.where(F.col("reason").isNotNull()).select("request_id", "op", "reason")
+    # A new order's order_date is the time of its request.
+    rows = apply_defaults(accepted.select("order_id", "customer_id", "requested_at",
+                                          F.col("total_amount").cast("decimal(10,2)")),
+                          {"order_date": F.col("requested_at")})
+    return rows.select(*ORDER_COLS), reqs.where(F.col("reason").isNotNull()).select("request_id", "op", "reason")
 
 
 def insert_orders(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
@@ -249,7 +273,7 @@ def delete_customers(source, data_dir=None, output_dir: str | None = None) -> Da
     known = t.customers_crud().select("customer_id")
     deleted = ids.join(known, "customer_id", "left_semi")
     write_table(ids.join(known, "customer_id", "left_anti"), f"{root}/rejected_ids")
-    orders = write_table(t.orders_crud().join(deleted, "customer_id", "left_anti").select(*ORDER_COLS),
+    orders = write_table(cascade_delete(t.orders_crud(), "customer_id", deleted).select(*ORDER_COLS),
                          f"{root}/orders_crud")
     write_table(t.customers_crud().join(deleted, "customer_id", "left_anti").select(*CUSTOMER_COLS),
                 f"{root}/customers_crud")
@@ -401,7 +425,7 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
               .unionByName(new_orders.select("order_id", "customer_id",
                                              F.col("requested_at").alias("order_date"),
                                              F.col("total_amount").cast("decimal(10,2)")))
-              .join(gone, "customer_id", "left_anti").select(*ORDER_COLS))
+              .transform(lambda o: cascade_delete(o, "customer_id", gone)).select(*ORDER_COLS))
 
     deaths = people.where(F.col("death").isNotNull()).select(F.col("death").alias("seq"),
                                                             F.lit(True).alias("_ok"))

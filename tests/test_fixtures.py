@@ -3,9 +3,10 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import D, customer, employee, header, line, product, tables
-from ordersight.operators import hierarchy, integrity, lookups, olap, reports, updates
+from ordersight.operators import hierarchy, integrity, lookups, olap, records, reports, updates
 
 
 @pytest.fixture(scope="module")
@@ -193,3 +194,16 @@ def test_text_lookups_take_a_single_key(shop):
     assert [r.status for r in lookups.customer_status(shop, keys="DDDDDD").collect()] == ["inactive"]
     bands = {(r.product_name, r.price_category) for r in lookups.product_price_band(shop, keys="Tea").collect()}
     assert bands == {("Tea", "cheap"), ("Tea", "medium")}
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    rows = spark.createDataFrame([(1, None), (2, "x")], "id int, note string")
+    got = records.apply_defaults(rows, {"note": F.lit("default"), "flag": F.lit(True)})
+    assert sorted(tuple(r) for r in got.collect()) == [(1, None, True), (2, "x", True)]
+
+
+def test_cascade_delete_keeps_null_references(spark):
+    child = spark.createDataFrame([(1, 10), (2, 20), (3, None), (4, 10)], "order_id int, customer_id int")
+    deleted = spark.createDataFrame([(10,), (99,)], "customer_id int")
+    got = sorted(r.order_id for r in records.cascade_delete(child, "customer_id", deleted).collect())
+    assert got == [2, 3]
