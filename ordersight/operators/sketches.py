@@ -60,3 +60,22 @@ SELECT product_id, count(*) AS estimated_lines FROM l
 GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM l)
 """
+
+
+def request_latency_hourly(source, data_dir=None, accuracy: int = 10000) -> DataFrame:
+    """Per hour of arrival (received_at truncated to the hour): distinct change
+    requests, and the approximate median and 90th percentile, and the exact
+    maximum, of the delay from request to arrival in seconds.
+
+    The quantiles are delays from the data with a rank error of at most
+    1/accuracy of the hour's requests.
+    """
+    t = as_tables(source, data_dir)
+    delay = F.expr("timestampdiff(SECOND, requested_at, received_at)")
+    timed = t.crud_requests().select(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("arrival_hour"),
+                                     delay.alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return (timed.groupBy("arrival_hour")
+            .agg(F.count(F.lit(1)).alias("requests"), q.alias("q"), F.max("delay").alias("max_delay_s"))
+            .select("arrival_hour", "requests", F.col("q")[0].cast("bigint").alias("median_delay_s"),
+                    F.col("q")[1].cast("bigint").alias("p90_delay_s"), F.col("max_delay_s").cast("bigint")))

@@ -148,3 +148,21 @@ def test_revenue_forecast_one_row_per_category_and_month(spark):
     first = min((r.forecast_year, r.forecast_month) for r in rows)
     assert dt.date(first[0], first[1], 1) > last
     assert all(r.forecast_revenue is not None and r.forecast_revenue >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_request_latency_within_rank_bound(spark, scale):
+    folder = sf_dir(scale)
+    exact = {h: (n, sorted(d)) for h, n, d in duck(folder).execute("""
+        WITH r AS (SELECT DISTINCT * FROM crud_requests)
+        SELECT date_trunc('hour', received_at), count(*), list(date_diff('second', requested_at, received_at))
+        FROM r GROUP BY 1""").fetchall()}
+    got = sketches.request_latency_hourly(spark, folder).collect()
+    assert {r.arrival_hour for r in got} == exact.keys()
+    for r in got:
+        n, delays = exact[r.arrival_hour]
+        assert (r.requests, r.max_delay_s) == (n, delays[-1])
+        for value, q in ((r.median_delay_s, 0.5), (r.p90_delay_s, 0.9)):
+            ranks = [i + 1 for i, v in enumerate(delays) if v == value]
+            assert ranks, (value, "is not a delay")
+            assert min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
