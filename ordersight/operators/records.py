@@ -36,7 +36,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.keys import neighbour_value, number_rows
+from ordersight.functions.keys import neighbour_value, number_rows, prefix_sum
 from ordersight.plans.writes import write_table
 from ordersight.session import checkpoint_root, scratch_dir
 from ordersight.sources.tables import as_tables
@@ -337,12 +337,33 @@ def _email_intervals(people: DataFrame, set_emails: DataFrame) -> DataFrame:
 
 
 def _clashes(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """request_ids of probes (email, seq, self) whose email is held by someone else at seq."""
-    p, i = probes.alias("p"), intervals.alias("i")
-    cond = ((F.col("p.email") == F.col("i.email")) & (F.col("i.start") < F.col("p.seq"))
-            & (F.col("p.seq") < F.col("i.end"))
-            & (F.col("p.self").isNull() | (F.col("i.holder") != F.col("p.self"))))
-    return p.join(i, cond, "left_semi").select("request_id").withColumn("_clash", F.lit(True))
+    """request_ids of probes (email, seq, self) whose email is held by someone else at seq.
+
+    A sweep rather than a range join. Per email, interval starts (+1), interval
+    ends (-1) and probes are ordered by position, with ends before a probe at
+    the same position and starts after it. The number of intervals holding a
+    probe's email at its seq is then the sum of the events before it, and the
+    probe's own intervals are counted the same way per (email, holder) and
+    subtracted. No pairs of rows are formed, so an email named by a third of all
+    requests spreads over many tasks instead of one quadratic join task.
+    Intervals with start >= end hold nothing and are left out.
+    """
+    held = intervals.where(F.col("start") < F.col("end"))
+    no_request = F.lit(None).cast("bigint").alias("request_id")
+    events = (held.select("email", "holder", F.col("start").alias("pos"), F.lit(2).alias("_rank"),
+                          F.lit(1).alias("_w"), no_request)
+              .unionByName(held.select("email", "holder", F.col("end").alias("pos"), F.lit(0).alias("_rank"),
+                                       F.lit(-1).alias("_w"), no_request))
+              .unionByName(probes.select("email", F.col("self").alias("holder"), F.col("seq").alias("pos"),
+                                         F.lit(1).alias("_rank"), F.lit(0).alias("_w"), "request_id")))
+    order = ["pos", "_rank"]
+    held_by_any = (prefix_sum(events, ["email"], order, "_w", "_any")
+                   .where(F.col("_rank") == 1).select("request_id", "_any"))
+    held_by_self = (prefix_sum(events, ["email", "holder"], order, "_w", "_own")
+                    .where(F.col("_rank") == 1).select("request_id", "_own"))
+    return (held_by_any.join(held_by_self, "request_id")
+            .where(F.col("_any") - F.col("_own") > 0)
+            .select("request_id").withColumn("_clash", F.lit(True)))
 
 
 def _alive_at(requests: DataFrame, people: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordersight.functions.keys import neighbour_value, ntile, number_rows
+from ordersight.functions.keys import neighbour_value, ntile, number_rows, prefix_sum
 
 
 def _rows(n=3000, seed=7):
@@ -58,3 +58,14 @@ def test_ntile_matches_window_ntile(spark, n, buckets):
     got = ntile(df, ["k", "id"], buckets, "t")
     want = df.withColumn("t", F.ntile(buckets).over(Window.orderBy("k", "id")))
     assert sorted((r.id, r.t) for r in got.collect()) == sorted((r.id, r.t) for r in want.collect())
+
+
+def test_prefix_sum_matches_running_window(spark):
+    rows = [(i, g, k, int(v * 10) if v is not None else None) for i, g, k, v in _rows()]
+    df = spark.createDataFrame(rows, "id long, g int, k int, w int").repartition(7)
+    got = prefix_sum(df, ["g"], ["k", "id"], "w", "before")
+    w = Window.partitionBy("g").orderBy("k", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)))
+    assert sorted(tuple(r) for r in got.select("id", "before").collect()) == \
+        sorted(tuple(r) for r in want.select("id", "before").collect())
+    assert got.columns == want.columns

@@ -1,6 +1,7 @@
 """The distributed request replay against a plain sequential model."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import duckdb
@@ -90,3 +91,22 @@ def test_single_kind_batches(spark):
     ec, _, er = _expected(read("customers_crud"), read("orders_crud"), reqs)
     got = records.update_emails(spark, folder)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(c.values()) for c in ec)
+
+
+def test_email_clash_sweep_matches_pairwise_check(spark):
+    rng = random.Random(3)
+    # Made-up emails; "hot@x" is named by about a third of the rows.
+    emails = ["hot@x"] * 5 + [f"e{i}@x" for i in range(10)]
+    intervals = []
+    for _ in range(400):
+        start = rng.randint(0, 300)
+        end = rng.choice([start + rng.randint(1, 40), start - rng.randint(0, 5), 10 ** 12])
+        intervals.append((rng.choice(emails), rng.randint(1, 8), start, end))
+    probes = [(i, rng.choice(emails), rng.randint(1, 320), rng.choice([None, rng.randint(1, 8)]))
+              for i in range(600)]
+    want = {rid for rid, email, seq, me in probes
+            if any(e == email and s < seq < end and (me is None or h != me) for e, h, s, end in intervals)}
+    got = records._clashes(
+        spark.createDataFrame(probes, "request_id long, email string, seq long, self long"),
+        spark.createDataFrame(intervals, "email string, holder long, start long, end long"))
+    assert {r.request_id for r in got.collect()} == want
