@@ -87,7 +87,8 @@ def ntile(df: DataFrame, order_cols: list[str | Column], buckets: int, out_col:
 
 
 def prefix_sum(df: DataFrame, key_cols: list[str], order_cols: list[str | Column], value_col: str,
-               out_col: str, partitions: int | None = None) -> DataFrame:
+               out_col: str, partitions: int | None = None,
+               also: dict[str, list[str]] | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over the earlier rows with equal
     ``key_cols`` in the order ``order_cols`` (0 for the first row of a key).
 
@@ -96,26 +97,33 @@ def prefix_sum(df: DataFrame, key_cols: list[str], order_cols: list[str | Column
     of a key, and a table with one row per (partition, key) carries each
     slice's offset: the total of the same key in earlier partitions. Rows that
     tie on ``order_cols`` are summed in an arbitrary order among themselves.
+
+    ``also`` adds more sums from the same partitioning: each maps an output
+    column to extra key columns, summed within ``key_cols`` plus those.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = ([F.col(c).asc_nulls_first() for c in key_cols]
                + [c if isinstance(c, Column) else F.col(c).asc_nulls_first() for c in order_cols])
-    ranged = (df.repartitionByRange(n, *ordered)
+    result = (df.repartitionByRange(n, *ordered)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
-    within = (Window.partitionBy("_part", *key_cols).orderBy(*ordered[len(key_cols):])
-              .rowsBetween(Window.unboundedPreceding, -1))
+    for out, keys in [(out_col, list(key_cols))] + [(o, list(key_cols) + extra) for o, extra in (also or {}).items()]:
+        result = _add_prefix(result, keys, ordered[len(key_cols):], value_col, out)
+    return result.drop("_part")
+
+
+def _add_prefix(ranged: DataFrame, keys: list[str], order: list[Column], value_col: str, out_col: str) -> DataFrame:
+    within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
-    slices = ranged.groupBy("_part", *key_cols).agg(F.sum(value_col).alias("_slice"))
-    earlier = Window.partitionBy(*key_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)))
-    other = offsets.select(F.col("_part").alias("_opart"), *[F.col(c).alias(f"_o_{c}") for c in key_cols],
-                           "_offset")
-    cond = local["_part"] == other["_opart"]
-    for c in key_cols:
-        cond = cond & local[c].eqNullSafe(other[f"_o_{c}"])
-    return (local.join(other, cond, "left")
+    slices = ranged.groupBy("_part", *keys).agg(F.sum(value_col).alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (slices.withColumn("_offset", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)))
+               .select(F.col("_part").alias("_opart"), *[F.col(c).alias(f"_o_{c}") for c in keys], "_offset"))
+    cond = local["_part"] == offsets["_opart"]
+    for c in keys:
+        cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
+    return (local.join(offsets, cond, "left")
             .withColumn(out_col, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
-            .drop("_part", "_local", "_opart", "_offset", *[f"_o_{c}" for c in key_cols]))
+            .drop("_local", "_opart", "_offset", *[f"_o_{c}" for c in keys]))

@@ -356,13 +356,8 @@ def _clashes(probes: DataFrame, intervals: DataFrame) -> DataFrame:
                                        F.lit(-1).alias("_w"), no_request))
               .unionByName(probes.select("email", F.col("self").alias("holder"), F.col("seq").alias("pos"),
                                          F.lit(1).alias("_rank"), F.lit(0).alias("_w"), "request_id")))
-    order = ["pos", "_rank"]
-    held_by_any = (prefix_sum(events, ["email"], order, "_w", "_any")
-                   .where(F.col("_rank") == 1).select("request_id", "_any"))
-    held_by_self = (prefix_sum(events, ["email", "holder"], order, "_w", "_own")
-                    .where(F.col("_rank") == 1).select("request_id", "_own"))
-    return (held_by_any.join(held_by_self, "request_id")
-            .where(F.col("_any") - F.col("_own") > 0)
+    swept = prefix_sum(events, ["email"], ["pos", "_rank"], "_w", "_any", also={"_own": ["holder"]})
+    return (swept.where((F.col("_rank") == 1) & (F.col("_any") - F.col("_own") > 0))
             .select("request_id").withColumn("_clash", F.lit(True)))
 
 

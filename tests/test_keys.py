@@ -69,3 +69,14 @@ def test_prefix_sum_matches_running_window(spark):
     assert sorted(tuple(r) for r in got.select("id", "before").collect()) == \
         sorted(tuple(r) for r in want.select("id", "before").collect())
     assert got.columns == want.columns
+
+
+def test_prefix_sum_with_nested_keys(spark):
+    rows = [(i, g, k % 3, int(v * 10) if v is not None else None) for i, g, k, v in _rows(1500)]
+    df = spark.createDataFrame(rows, "id long, g int, h int, w int")
+    got = prefix_sum(df, ["g"], ["id"], "w", "by_g", also={"by_gh": ["h"]})
+    def frame(*keys):
+        return Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = (df.withColumn("by_g", F.coalesce(F.sum("w").over(frame("g")), F.lit(0)))
+            .withColumn("by_gh", F.coalesce(F.sum("w").over(frame("g", "h")), F.lit(0))))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
