@@ -421,7 +421,10 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
         if rounds > 1 + logged.count():
             raise RuntimeError("request replay did not converge")
 
-    people = _lifetimes(initial, creates, deletes, start_id).checkpoint()
+    if not stable:
+        # Stopped by the round limit: lifetimes of the final verdicts. When
+        # stable, the last round's lifetimes already are those.
+        people = _lifetimes(initial, creates, deletes, start_id).checkpoint()
     last_change = (people.select("customer_id", F.col("birth").alias("start"), "email")
                    .unionByName(sets.where(F.col("ok")).select("customer_id", F.col("seq").alias("start"), "email"))
                    .groupBy("customer_id").agg(F.max_by("email", "start").alias("email")))
