@@ -12,7 +12,7 @@ from oracle import duck, rows_equal
 from ordersight.operators.records import CUSTOMER_COLS, ORDER_COLS, replay_requests
 from ordersight.sources.tables import Tables, schema_of
 from ordersight.streaming import counts, incremental, requests, upserts
-from ordersight.streaming.incremental import REFRESH_MONTHLY_REVENUE_SQL
+from ordersight.streaming.incremental import DAILY_REVENUE_STREAM_SQL, REFRESH_MONTHLY_REVENUE_SQL
 
 
 def _pieces(folder: str, name: str, n: int, sort_by: str | None = None):
@@ -128,3 +128,20 @@ def test_request_stream_matches_one_batch_replay(spark, root):
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     ok, msg = rows_equal(_collect(rejected), _collect(batch.rejected.select(*rejected.columns)))
     assert ok, msg
+
+
+def test_daily_revenue_with_late_lines_and_copies(spark, root):
+    folder = sf_dir("sf0.01")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    orders = Tables(spark, folder).orders()
+    pieces = _pieces(folder, "order_details", 3, sort_by="order_id")
+    _drop(landing, "order_details", "p1", pieces[1])
+    target = os.path.join(root, "daily")
+    incremental.daily_revenue_table(spark, landing, orders, target)
+    _drop(landing, "order_details", "p1-again", pieces[1])
+    _drop(landing, "order_details", "p0", pieces[0])
+    _drop(landing, "order_details", "p2", pieces[2])
+    got = incremental.daily_revenue_table(spark, landing, orders, target, max_files_per_trigger=1)
+    ok, msg = rows_equal(_collect(got), duck(folder).execute(DAILY_REVENUE_STREAM_SQL).fetchall())
+    assert ok, msg
