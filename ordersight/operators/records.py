@@ -22,8 +22,9 @@ Whether a request succeeds depends on earlier requests (an email freed or
 taken, a customer created or deleted), so the log cannot be split by key.
 :func:`replay_requests` solves it without a sequential loop: starting from a
 guess of every request's outcome, it derives each customer's lifetime and
-email intervals with joins and windows, re-judges every request against that
-state, and repeats until no outcome changes. A request's verdict depends only
+email intervals with joins and distributed numbering, re-judges every request
+against that state (a sweep over each email's intervals), and repeats until no
+outcome changes. A request's verdict depends only
 on verdicts of earlier requests, so the first k requests are right after k
 rounds and the only fixed point is the sequential answer; in practice the
 chains of dependent requests are short and a few rounds suffice.
