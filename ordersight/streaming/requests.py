@@ -11,7 +11,10 @@ changes it.
 
 Outputs under ``out_dir``: ``request_log``, ``orders_crud`` (written before
 ``customers_crud``, so no order is ever left without its customer) and
-``rejected`` (request_id, op, reason).
+``rejected`` (request_id, op, reason). ``published_log_rows`` records the size
+of the log the registers were last derived from: a micro-batch that brings
+only copies of known requests skips the replay, while one that follows a run
+stopped between appending and publishing still publishes.
 """
 
 from __future__ import annotations
@@ -37,13 +40,19 @@ def apply_request_stream(spark: SparkSession, landing: str, registers: Tables, o
                          max_files_per_trigger: int | None = None) -> None:
     """Apply the request files arriving in ``landing`` to the registers of ``registers``."""
     log_path = f"{out_dir}/request_log"
+    marker_path = f"{out_dir}/published_log_rows"
     spark.createDataFrame([], schema_of("crud_requests")).write.mode("ignore").parquet(log_path)
+    spark.createDataFrame([(-1,)], "log_rows long").write.mode("ignore").parquet(marker_path)
 
     def absorb(batch: DataFrame, epoch_id: int) -> None:
         log = spark.read.schema(schema_of("crud_requests")).parquet(log_path)
         fresh = batch.distinct().join(log.select("request_id"), "request_id", "left_anti").checkpoint()
         fresh.write.mode("append").parquet(log_path)
+        log_rows = spark.read.schema(schema_of("crud_requests")).parquet(log_path).count()
+        if log_rows == spark.read.parquet(marker_path).first()[0]:
+            return
         _publish(spark, registers, log_path, out_dir)
+        spark.createDataFrame([(log_rows,)], "log_rows long").write.mode("overwrite").parquet(marker_path)
 
     stream = stream_table(spark, landing, "crud_requests", pattern, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(absorb), checkpoint)
