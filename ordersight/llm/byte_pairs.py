@@ -30,8 +30,8 @@ from ordersight.llm import corpus
 
 # The split into pre-tokens that the vocabulary was made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS = 150_000     # words whose ids each generation of a Python worker's memory holds
-PIECES = 450_000    # the same for pre-tokens, which take more work
+WORDS = 100_000     # words whose ids each generation of a Python worker's memory holds
+PIECES = 250_000    # the same for pre-tokens, which take more work
 LONG = 64           # characters from which on a word is not remembered
 FAN = 8             # bits of a rank that the lower bitmaps cover
 LOW = (1 << FAN) - 1

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from ordersight.session import scratch_dir
 MAGIC = b"EFT1"
 HEADER = struct.Struct("<4sIQQII")
 SAMPLE = 512          # high bits between samples
-SHARD_IDS = 2_000_000  # ids after which a shard ends
-WORDS = 400_000       # words whose ids each generation of a Python worker's memory holds
+SHARD_IDS = 1_000_000  # ids after which a shard ends
+WORDS = 250_000       # words whose ids each generation of a Python worker's memory holds
 LONG = 64             # characters from which on a word is not remembered
 
 
@@ -103,7 +104,7 @@ class Encoder:
         self.older: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -112,7 +113,7 @@ class Encoder:
             self.newer, self.older = {}, self.newer
         known = self.newer
         new = set().union(*(words[1:] for words in split)).difference(known)
-        moved = {w: self.older[w] for w in new.intersection(self.older)}
+        moved = {w: self.older[w] for w in new if w in self.older}
         known.update(moved)
         new = [w for w in new.difference(moved) if w and not w[-1].isspace()]
         fresh = dict(zip(new, self._ids([" " + w for w in new])))
