@@ -117,11 +117,11 @@ class ToxicityModel:
 def _fit_from(words: DataFrame, fold: int | None) -> Ratios:
     used = words if fold is None else words.where(F.col("fold") != fold)
     counts = used.groupBy("word").agg(*[F.sum(F.when(F.col("label") == v, F.col("n")).otherwise(0)).alias(name)
-                                        for v, name in ((1, "toxic"), (0, "ordinary"))]).toPandas()
-    return fit_ratios(counts["word"].tolist(), counts["toxic"].tolist(), counts["ordinary"].tolist())
+                                        for v, name in ((1, "toxic"), (0, "ordinary"))]).toArrow()
+    return fit_ratios(*(column.to_pylist() for column in counts.columns))
 
 
-def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 3000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 2200) -> ToxicityModel:
     """Learn from at most ``per_class`` labelled documents of each class.
 
     The curve is fitted on ratios that each fold of the sample gets from models
@@ -149,12 +149,13 @@ def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 3000) -> Tox
                   .mapInArrow(judge, "ratios array<double>, label int").toPandas())
         x.append(np.array(scored["ratios"].tolist()).reshape(-1, 1 + len(RUNS)))
         y.append(scored["label"].to_numpy())
+        ratios.destroy()
     x, y = np.concatenate(x), np.concatenate(y)
     if len(set(y.tolist())) < 2:
         share = y.mean() if len(y) else 0.0
         weights = np.array([0.0] * (1 + len(RUNS)) + [40.0 * (2 * share - 1)])
     else:
-        weights = corpus.fit_logistic(x, y, penalty=0.1)
+        weights = corpus.fit_logistic(x, y, penalty=0.003)
     return ToxicityModel(_fit_from(words, None), weights, token)
 
 
