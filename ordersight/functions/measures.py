@@ -107,3 +107,8 @@ def days_between(later, earlier) -> Column:
 def year_bounds(year_col: Column):
     """First day of a year and first day of the next, for range filters."""
     return F.make_date(year_col, F.lit(1), F.lit(1)), F.make_date(year_col + 1, F.lit(1), F.lit(1))
+
+
+def hour_of(column: str) -> Column:
+    """The hour that a zone-free timestamp falls in; the session's time zone plays no part."""
+    return F.expr(f"{column} - make_dt_interval(0, 0, minute({column}), extract(SECOND FROM {column}))")

@@ -50,29 +50,26 @@ FORECAST_SCHEMA = ("category_id bigint, forecast_year int, forecast_month int, "
                    "forecast_revenue double, method string")
 
 
-def _fit_and_forecast(horizon: int):
+def _fit_and_forecast(horizon: int, last: int):
+    """Forecast of one category for the months after ``last``, from a level, a trend and months of the year.
+
+    A slight penalty on trend and months settles what a short history leaves
+    open in favour of small effects, so one model serves any length.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        cat = int(pdf["category_id"].iloc[0])
         t = pdf["t"].to_numpy(dtype=float)
         y = pdf["revenue"].to_numpy(dtype=float)
-        last = int(t.max())
         future = np.arange(last + 1, last + 1 + horizon, dtype=float)
-        if len(pdf) >= 24:
-            def design(ts):
-                months = (ts.astype(int) % 12)
-                dummies = np.eye(12)[months][:, 1:]
-                return np.column_stack([np.ones_like(ts), ts - t.min(), dummies])
-            coef, *_ = np.linalg.lstsq(design(t), y, rcond=None)
-            pred = design(future) @ coef
-            method = "trend_plus_month"
-        else:
-            pred = np.full(horizon, y[-3:].mean())
-            method = "recent_mean"
-        pred = np.clip(pred, 0, None)
-        return pd.DataFrame({"category_id": cat, "forecast_year": (future // 12).astype(int),
+
+        def design(ts):
+            return np.column_stack([np.ones_like(ts), (ts - last) / 12, np.eye(12)[ts.astype(int) % 12]])
+
+        x = design(t)
+        penalty = np.diag([0.0] + [1e-7] * 13)
+        pred = design(future) @ np.linalg.solve(x.T @ x + penalty, x.T @ y)
+        return pd.DataFrame({"category_id": int(pdf["category_id"].iloc[0]), "forecast_year": (future // 12).astype(int),
                              "forecast_month": (future % 12).astype(int) + 1,
-                             "forecast_revenue": pred, "method": method})
+                             "forecast_revenue": np.clip(pred, 0, None), "method": "trend_plus_month"})
     return run
 
 
@@ -91,7 +88,9 @@ def monthly_revenue_forecast(source, data_dir=None, horizon: int = 6) -> DataFra
     t = as_tables(source, data_dir)
     series = monthly_category_revenue(t).select(
         "category_id", (F.col("y") * 12 + F.col("m") - 1).alias("t"), F.col("revenue").cast("double"))
-    forecast = series.groupBy("category_id").applyInPandas(_fit_and_forecast(horizon), FORECAST_SCHEMA)
+    # Every category is forecast for the same months, also one that sold nothing lately.
+    last = t.orders().agg(F.max(F.year("order_date") * 12 + F.month("order_date") - 1)).first()[0] or 0
+    forecast = series.groupBy("category_id").applyInPandas(_fit_and_forecast(horizon, last), FORECAST_SCHEMA)
     categories = t.categories().select("category_id", "category_name")
     return (forecast.join(categories, "category_id", "left")
             .select("category_id", "category_name", "forecast_year", "forecast_month",

@@ -112,7 +112,7 @@ def customers_without_orders(source, data_dir=None, view_name: str | None = "cus
                              ) -> DataFrame:
     """Names of register customers with no orders; also a temporary view."""
     t = as_tables(source, data_dir)
-    with_orders = t.orders_crud().select("customer_id").where(F.col("customer_id").isNotNull())
+    with_orders = t.orders_crud().select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     df = t.customers_crud().join(with_orders, "customer_id", "left_anti").select("name")
     if view_name:
         df.createOrReplaceTempView(view_name)
@@ -371,8 +371,7 @@ def _alive_at(requests: DataFrame, people: DataFrame) -> DataFrame:
     return r.withColumn("_alive", alive).drop("_cid", "birth", "death")
 
 
-def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
-                    max_rounds: int | None = None) -> ReplayResult:
+def replay_requests(source, data_dir=None, requests: DataFrame | None = None) -> ReplayResult:
     """Apply every distinct request once, in request order, to both registers."""
     t = as_tables(source, data_dir)
     spark = t.spark
@@ -394,7 +393,6 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
 
     creates, sets = creates0, sets0
     rounds = 0
-    limit = max_rounds or 10 ** 9
     while True:
         rounds += 1
         people = _lifetimes(initial, creates, deletes, start_id).checkpoint()
@@ -417,15 +415,11 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
                    .where(F.col("ok") != F.col("was")))
         stable = changed.isEmpty()
         creates, sets = new_creates, new_sets.drop("_alive")
-        if stable or rounds >= limit:
+        if stable:
             break
         if rounds > 1 + logged.count():
             raise RuntimeError("request replay did not converge")
 
-    if not stable:
-        # Stopped by the round limit: lifetimes of the final verdicts. When
-        # stable, the last round's lifetimes already are those.
-        people = _lifetimes(initial, creates, deletes, start_id).checkpoint()
     last_change = (people.select("customer_id", F.col("birth").alias("start"), "email")
                    .unionByName(sets.where(F.col("ok")).select("customer_id", F.col("seq").alias("start"), "email"))
                    .groupBy("customer_id").agg(F.max_by("email", "start").alias("email")))

@@ -26,7 +26,7 @@ from ordersight.functions.measures import (band, days_between, full_name, gross,
 from ordersight.functions.sqltext import (LINES_CTE, ORDERS_CTE, cents_ratio_sql, gross_sql,
                                           mean2_sql, net_sql, pct_sql, r2_sql)
 from ordersight.functions.keys import neighbour_value
-from ordersight.sources.tables import as_tables
+from ordersight.sources.tables import as_tables, trim_trailing
 
 
 def _orders_per_customer(t) -> DataFrame:
@@ -251,7 +251,7 @@ FROM cnt, a
 def employees_with_orders(source, data_dir=None) -> DataFrame:
     """Employees whose id appears on at least one order header."""
     t = as_tables(source, data_dir)
-    takers = t.raw("order_headers").select("employee_id").where(F.col("employee_id").isNotNull())
+    takers = t.raw("order_headers").select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
     return (t.employees().join(takers, "employee_id", "left_semi")
             .select("employee_id", full_name().alias("full_name")))
 
@@ -456,8 +456,9 @@ def inactive_customers(source, data_dir=None, as_of=dt.date(2024, 12, 31), month
     including customers who never ordered. Namesakes repeat."""
     t = as_tables(source, data_dir)
     cutoff = F.add_months(F.lit(as_of), -months)
-    active = (t.orders(where=F.col("order_date") > cutoff)
-              .select("customer_id").where(F.col("customer_id").isNotNull()))
+    # Copies of an order don't matter here, so the stored rows go straight to distinct ids.
+    active = (t.raw("order_headers").where((F.col("order_date") > cutoff) & F.col("customer_id").isNotNull())
+              .select(trim_trailing(F.col("customer_id")).alias("customer_id")).distinct())
     return t.customers().join(active, "customer_id", "left_anti").select("company_name")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.measures import order_totals, r2
+from ordersight.functions.measures import hour_of, order_totals, r2
 from ordersight.sources.tables import as_tables
 
 
@@ -72,7 +72,7 @@ def request_latency_hourly(source, data_dir=None, accuracy: int = 10000) -> Data
     """
     t = as_tables(source, data_dir)
     delay = F.expr("timestampdiff(SECOND, requested_at, received_at)")
-    timed = t.crud_requests().select(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("arrival_hour"),
+    timed = t.crud_requests().select(hour_of("received_at").alias("arrival_hour"),
                                      delay.alias("delay"))
     q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
     return (timed.groupBy("arrival_hour")

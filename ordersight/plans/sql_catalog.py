@@ -8,8 +8,10 @@ table of keys, Spark plans it as one join, for example::
 
     SELECT t.* FROM wanted_orders w, LATERAL order_total(w.order_id) t
 
-A key with no match returns no row; ``LEFT JOIN LATERAL f(w.key) ON true``
-keeps such keys with nulls (a missing date count is then ``coalesce(n, 0)``).
+``customer_status``, ``product_stock`` and ``orders_on_date`` answer every key: an
+unknown customer is inactive, an unknown product's stock is null, and a date
+without orders has 0. The others return no row for a key with no match;
+``LEFT JOIN LATERAL f(w.key) ON true`` keeps such keys with nulls.
 """
 
 from __future__ import annotations
@@ -44,15 +46,16 @@ TABLE_FUNCTIONS = {
         "FROM products p JOIN categories c ON c.category_id = p.category_id WHERE p.product_name = k"),
     "customer_status": (
         "(k STRING) RETURNS TABLE (customer_id STRING, status STRING)",
-        "SELECT c.customer_id, CASE WHEN count(o.order_id) > 0 THEN 'active' ELSE 'inactive' END "
-        "FROM customers c LEFT JOIN order_list o ON o.customer_id = c.customer_id "
-        "WHERE c.customer_id = k GROUP BY c.customer_id"),
+        "SELECT q.k, CASE WHEN count(o.order_id) > 0 THEN 'active' ELSE 'inactive' END "
+        "FROM (SELECT k AS k) q LEFT JOIN order_list o ON o.customer_id = q.k GROUP BY q.k"),
     "product_stock": (
         "(k BIGINT) RETURNS TABLE (product_id BIGINT, units_in_stock INT)",
-        "SELECT product_id, CAST(units_in_stock AS INT) FROM products WHERE product_id = k"),
+        "SELECT q.k, CAST(max(p.units_in_stock) AS INT) "
+        "FROM (SELECT k AS k) q LEFT JOIN products p ON p.product_id = q.k GROUP BY q.k"),
     "orders_on_date": (
         "(k DATE) RETURNS TABLE (order_date DATE, order_count BIGINT)",
-        "SELECT order_date, count(*) FROM order_list WHERE order_date = k GROUP BY order_date"),
+        "SELECT q.k, count(o.order_id) "
+        "FROM (SELECT k AS k) q LEFT JOIN order_list o ON o.order_date = q.k GROUP BY q.k"),
     "customer_total_spend": (
         "(k BIGINT) RETURNS TABLE (customer_id BIGINT, name STRING, total_amount DECIMAL(38,2))",
         "SELECT c.customer_id, c.name, CAST(sum(o.total_amount) AS DECIMAL(38,2)) "

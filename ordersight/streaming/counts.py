@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.functions.measures import hour_of
 from ordersight.session import scratch_dir
 from ordersight.streaming.sources import run_to_completion, stream_table
 
@@ -20,7 +21,7 @@ def hourly_request_counts(requests: DataFrame, lateness: str = "INTERVAL 1 HOUR"
     """
     late = F.col("received_at") > F.col("requested_at") + F.expr(lateness)
     return (requests.dropDuplicates(["request_id"])
-            .withColumn("window_start", F.date_trunc("hour", "requested_at").cast("timestamp_ntz"))
+            .withColumn("window_start", hour_of("requested_at"))
             .groupBy("window_start", "op")
             .agg(F.count(F.when(~late, 1)).alias("on_time"), F.count(F.when(late, 1)).alias("late")))
 

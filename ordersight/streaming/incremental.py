@@ -10,7 +10,9 @@ Arriving line files are read as a stream. Each micro-batch
    replaces just those partitions of the report table (dynamic partition
    overwrite).
 
-Late lines with old dates land in their own month and refresh it. Replaying a
+A line that arrives before its order header waits in a table of its own and is
+tried again at the end of every run. Late lines with old dates land in their own
+month and refresh it. Replaying a
 micro-batch after a failure appends nothing new and rewrites the same
 partitions, and the stream's checkpoint skips files already processed, so the
 result does not depend on how the input was split into runs.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.measures import net, r2
 from ordersight.session import scratch_dir
-from ordersight.sources.tables import Tables
+from ordersight.sources.tables import Tables, schema_of
 from ordersight.streaming.sources import run_to_completion, stream_table
 
 STORE_SCHEMA = ("order_id bigint, product_id bigint, order_date date, quantity smallint, "
@@ -39,12 +41,23 @@ class LineStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.waiting_path = f"{path}-waiting"
         empty = spark.createDataFrame([], STORE_SCHEMA)
         empty.write.mode("ignore").partitionBy(*MONTH).parquet(path)
+        spark.createDataFrame([], schema_of("order_details")).write.mode("ignore").parquet(self.waiting_path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
+    def keep_waiting(self, batch: DataFrame, orders: DataFrame) -> None:
+        """Set aside the batch's lines whose order header has not arrived."""
+        (batch.join(orders.select("order_id"), "order_id", "left_anti").select(*batch.columns)
+         .write.mode("append").parquet(self.waiting_path))
+
+    def waiting(self) -> DataFrame:
+        """Lines set aside so far, those whose header came later included: absorbing them again adds nothing."""
+        return self.spark.read.schema(schema_of("order_details")).parquet(self.waiting_path)
+
     def absorb(self, batch: DataFrame, orders: DataFrame) -> list[tuple[int, int]]:
         """Add the batch's unseen lines; return the (year, month) partitions it touches."""
         dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
@@ -73,7 +86,11 @@ def _refresh_stream(spark: SparkSession, landing: str, orders: DataFrame, store_
                     pattern: str | None, max_files_per_trigger: int | None) -> None:
     store = LineStore(spark, store_path)
 
-    def refresh(batch: DataFrame, epoch_id: int) -> None:
+    def arrived(batch: DataFrame, epoch_id: int) -> None:
+        store.keep_waiting(batch, orders)
+        refresh(batch)
+
+    def refresh(batch: DataFrame) -> None:
         touched = store.absorb(batch, orders)
         if touched:
             rows = summarize(store.read().where(in_months(touched)))
@@ -81,7 +98,8 @@ def _refresh_stream(spark: SparkSession, landing: str, orders: DataFrame, store_
              .partitionBy(*MONTH).parquet(table_path))
 
     stream = stream_table(spark, landing, "order_details", pattern, max_files_per_trigger)
-    run_to_completion(stream.writeStream.foreachBatch(refresh), checkpoint)
+    run_to_completion(stream.writeStream.foreachBatch(arrived), checkpoint)
+    refresh(store.waiting())
 
 
 def _daily(lines: DataFrame) -> DataFrame:

@@ -12,15 +12,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | Non
     """Read the files of table ``name`` arriving in ``folder`` as a stream.
 
     The declared schema is applied (nothing is inferred). ``pattern`` selects
-    the table's files by name (default ``<name>*.parquet``). The file source
+    the table's files, or folders of part files, by name (default
+    ``<name>*.parquet``). The file source
     records every file it has read in the query's checkpoint, so a restarted
     query skips files it has already processed.
     """
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", pattern or f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern or name + '*.parquet'}")
 
 
 def run_to_completion(writer, checkpoint: str):

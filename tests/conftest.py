@@ -3,17 +3,10 @@ import tempfile
 
 import pytest
 
+from fixtures import sf_dir
 from ordersight.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ordersight-tests-")

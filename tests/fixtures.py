@@ -6,12 +6,18 @@ Every name, id and email below is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from ordersight.sources.tables import DECLARED, Tables
 
 D = dt.date
 
 
+def sf_dir(scale: str = "sf0.01") -> str:
+    """Folder of the test tables at one scale, below the folder that TEST_DATA_DIR names."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame(spark, name: str, rows: list[tuple]):
     return spark.createDataFrame(rows, DECLARED[name])
 

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import sf_dir
+from fixtures import sf_dir
 from ordersight.operators import integrity, olap, records, reports, scorecards, updates
 from ordersight.sources.tables import Tables
 

@@ -6,8 +6,7 @@ import math
 
 import pytest
 
-from conftest import sf_dir
-from fixtures import D, header, line, product, tables
+from fixtures import D, header, line, product, sf_dir, tables
 from oracle import duck
 from ordersight.operators import forecast, sketches
 
@@ -124,15 +123,18 @@ def test_revenue_forecast_recovers_trend_and_season(spark):
         assert float(r.forecast_revenue) == pytest.approx(expected, abs=0.01)
 
 
-def test_revenue_forecast_short_history_uses_recent_mean(spark):
+def test_revenue_forecast_of_short_and_stopped_histories(spark):
+    # Made-up history: category 7 rises for five months; category 8 sold once, in the first of them.
     shop = tables(spark,
                   order_headers=[header(i + 1, "C", 1, D(2024, i + 1, 1)) for i in range(5)],
-                  order_details=[line(i + 1, 1, 100.0 * (i + 1), 1) for i in range(5)],
-                  products=[product(1, "widget", 7, 1.0)], categories=[(7, "tools", None)])
+                  order_details=[line(i + 1, 1, 100.0 * (i + 1), 1) for i in range(5)] + [line(1, 2, 50.0, 1)],
+                  products=[product(1, "widget", 7, 1.0), product(2, "gadget", 8, 1.0)],
+                  categories=[(7, "tools", None), (8, "toys", None)])
     got = forecast.monthly_revenue_forecast(shop, horizon=2).collect()
-    assert [(r.forecast_year, r.forecast_month) for r in sorted(got, key=lambda r: r.forecast_month)] == \
-        [(2024, 6), (2024, 7)]
-    assert all(float(r.forecast_revenue) == pytest.approx(400.0) and r.method == "recent_mean" for r in got)
+    assert sorted((r.category_id, r.forecast_year, r.forecast_month) for r in got) == \
+        [(7, 2024, 6), (7, 2024, 7), (8, 2024, 6), (8, 2024, 7)]
+    assert all(300 <= r.forecast_revenue <= 800 for r in got if r.category_id == 7)
+    assert all(float(r.forecast_revenue) == pytest.approx(50.0, abs=1) for r in got if r.category_id == 8)
 
 
 def test_revenue_forecast_one_row_per_category_and_month(spark):

@@ -7,8 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from conftest import sf_dir
-from fixtures import tables
+from fixtures import sf_dir, tables
 from ordersight.operators import records
 from replay_model import replay_sequential
 
@@ -110,13 +109,3 @@ def test_email_clash_sweep_matches_pairwise_check(spark):
         spark.createDataFrame(probes, "request_id long, email string, seq long, self long"),
         spark.createDataFrame(intervals, "email string, holder long, start long, end long"))
     assert {r.request_id for r in got.collect()} == want
-
-
-def test_round_limit_still_gives_consistent_registers(spark):
-    folder = sf_dir("sf0.01")
-    result = records.replay_requests(spark, folder, max_rounds=1)
-    assert result.rounds == 1
-    customers = result.customers.collect()
-    assert len({r.customer_id for r in customers}) == len(customers)
-    known = {r.customer_id for r in customers}
-    assert all(r.customer_id is None or r.customer_id in known for r in result.orders.collect())

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import sf_dir
+from fixtures import sf_dir
 from oracle import rows_equal
 from ordersight.operators import lookups, records
 from ordersight.plans.sql_catalog import register_catalog
@@ -67,3 +67,10 @@ def test_register_views(spark, shop):
     _same(spark, "SELECT * FROM orders_with_customer_names", records.orders_with_customer_names(shop))
     _same(spark, "SELECT * FROM customers_without_orders", records.customers_without_orders(shop))
     assert spark.sql("SELECT count(*) FROM order_lines").first()[0] == shop.lines().count()
+
+
+def test_functions_answer_unknown_keys(spark):
+    register_catalog(spark, sf_dir("sf0.001"))
+    assert spark.sql("SELECT * FROM product_stock(-5)").collect()[0].units_in_stock is None
+    assert spark.sql("SELECT * FROM orders_on_date(DATE'1990-01-01')").collect()[0].order_count == 0
+    assert spark.sql("SELECT * FROM customer_status('nobody')").collect()[0].status == "inactive"

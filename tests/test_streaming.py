@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_dir
+from fixtures import sf_dir
 from oracle import duck, rows_equal
 from ordersight.operators.records import CUSTOMER_COLS, ORDER_COLS, replay_requests
 from ordersight.sources.tables import Tables, schema_of
@@ -145,3 +145,41 @@ def test_daily_revenue_with_late_lines_and_copies(spark, root):
     got = incremental.daily_revenue_table(spark, landing, orders, target, max_files_per_trigger=1)
     ok, msg = rows_equal(_collect(got), duck(folder).execute(DAILY_REVENUE_STREAM_SQL).fetchall())
     assert ok, msg
+
+
+def test_lines_that_arrive_before_their_headers(spark, root):
+    folder = sf_dir("sf0.01")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _drop(landing, "order_details", "all", _pieces(folder, "order_details", 1)[0])
+    orders = Tables(spark, folder).orders()
+    target = os.path.join(root, "monthly")
+    incremental.monthly_revenue_table(spark, landing, orders.where("order_id % 2 = 0"), target)
+    got = incremental.monthly_revenue_table(spark, landing, orders, target)
+    ok, msg = rows_equal(_collect(got), duck(folder).execute(REFRESH_MONTHLY_REVENUE_SQL).fetchall())
+    assert ok, msg
+
+
+def test_streams_read_tables_stored_as_folders(spark, root):
+    folder = sf_dir("sf0.001")
+    for name in ("order_details", "order_headers", "crud_requests", "customers_crud", "orders_crud"):
+        os.makedirs(os.path.join(root, f"{name}.parquet"))
+        for i, piece in enumerate(_pieces(folder, name, 3)):
+            pq.write_table(piece, os.path.join(root, f"{name}.parquet", f"part-{i}.parquet"))
+    for query in (upserts.upsert_order_lines, upserts.upsert_order_headers, counts.request_counts_hourly,
+                  incremental.daily_revenue_stream, incremental.refresh_monthly_revenue,
+                  requests.crud_customers_after_requests, requests.crud_orders_after_requests,
+                  requests.crud_rejected_requests):
+        ok, msg = rows_equal(_collect(query(spark, root)), _collect(query(spark, folder)))
+        assert ok, (query.__name__, msg)
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    rows = spark.sql("SELECT 1L AS request_id, 'set_email' AS op, TIMESTAMP_NTZ'2025-03-30 02:15:30.5' AS requested_at, "
+                     "TIMESTAMP_NTZ'2025-03-30 02:16:00' AS received_at")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert [r.window_start.hour for r in counts.hourly_request_counts(rows).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
