@@ -21,7 +21,8 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
+from collections import defaultdict
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ MAGIC = b"EFT1"
 HEADER = struct.Struct("<4sIQQII")
 SAMPLE = 512          # high bits between samples
 SHARD_IDS = 1_000_000  # ids after which a shard ends
-WORDS = 250_000       # words whose ids each generation of a Python worker's memory holds
-LONG = 64             # characters from which on a word is not remembered
+WORDS = 500_000       # words whose ids a Python worker remembers before it starts afresh
+TOGETHER = 5_000      # new words encoded as one text
+SPACE = "\u0120"      # how byte-level vocabularies write a space
 
 
 def _padded(section: bytes) -> bytes:
@@ -93,41 +95,55 @@ class Encoder:
 
     A byte-level tokenizer never joins a space to the character before it
     unless that is white space too, so words keep their ids wherever they
-    stand, and the tokenizer sees each new word once. Texts in which white
-    space precedes a space are encoded as a whole.
+    stand, and the tokenizer sees each new word once. New words are encoded as
+    one text, whose ids are cut wherever a token opens with a space. Texts in
+    which white space precedes a space are encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.newer: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Append the ids of new words; those that can't stand alone get none."""
+        alone = np.array([w != "" and not w[-1].isspace() for w in words], bool)
+        plain = list(compress(words, alone))
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._encoded(
+            [" " + " ".join(plain[lo:lo + TOGETHER]) for lo in range(0, len(plain), TOGETHER)])])
+        sizes = np.zeros(len(words), np.int64)
+        sizes[alone] = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.numbers) >= WORDS or len(self.ids) >= 8 * WORDS:
+            self._forget()
         split = [t.split(" ") for t in texts]
-        if len(self.newer) >= WORDS:
-            self.newer, self.older = {}, self.newer
-        known = self.newer
-        new = set().union(*(words[1:] for words in split)).difference(known)
-        moved = {w: self.older[w] for w in new if w in self.older}
-        known.update(moved)
-        new = [w for w in new.difference(moved) if w and not w[-1].isspace()]
-        fresh = dict(zip(new, self._ids([" " + w for w in new])))
-        known.update((w, ids) for w, ids in fresh.items() if len(w) < LONG)
-        firsts = self._ids([words[0] for words in split])
-        out = []
-        for text, words, first in zip(texts, split, firsts):
-            found = list(map(known.get, words[1:]))
-            if None in found:
-                found = [fresh.get(w) if ids is None else ids for w, ids in zip(words[1:], found)]
-            if None in found or words[0][-1:].isspace():
-                out.append(np.frombuffer(self._ids([text])[0], np.uint32))
-            else:
-                out.append(np.frombuffer(first + b"".join(found), np.uint32))
+        firsts = [words.pop(0) for words in split]
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        self._learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
+        words = np.cumsum([len(words) for words in split])
+        whole = set(np.searchsorted(words, np.flatnonzero(sizes == 0), side="right").tolist())
+        whole.update(i for i, first in enumerate(firsts) if first[-1:].isspace())
+        out = [np.concatenate(pair) for pair in zip(self._encoded(firsts), np.split(ids, upto[words[:-1]]))]
+        for i in whole:
+            out[i] = self._encoded([texts[i]])[0]
         return out
 
 
