@@ -37,7 +37,7 @@ MAGIC = b"EFT1"
 HEADER = struct.Struct("<4sIQQII")
 SAMPLE = 512          # high bits between samples
 SHARD_IDS = 1_000_000  # ids after which a shard ends
-WORDS = 500_000       # words whose ids a Python worker remembers before it starts afresh
+WORDS = 300_000       # words whose ids a Python worker remembers before it starts afresh
 TOGETHER = 5_000      # new words encoded as one text
 SPACE = "\u0120"      # how byte-level vocabularies write a space
 
@@ -158,6 +158,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark = docs.sparkSession
 
     def shards(batches):
+        # Spark runs a task per core already; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoders.get(tokenizer_path) or _encoders.setdefault(tokenizer_path, Encoder(tokenizer_path))
         names, parts, count, number = [], [], 0, 0
 
