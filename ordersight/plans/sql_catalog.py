@@ -12,12 +12,16 @@ table of keys, Spark plans it as one join, for example::
 unknown customer is inactive, an unknown product's stock is null, and a date
 without orders has 0. The others return no row for a key with no match;
 ``LEFT JOIN LATERAL f(w.key) ON true`` keeps such keys with nulls.
+
+``total_of_order``, ``status_of_customer``, ``stock_of_product`` and ``orders_of_date``
+return the same answers as single values, for use in any expression.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ordersight.operators.lookups import customer_order_share, orders_above_average
 from ordersight.operators.records import customers_without_orders, orders_with_customer_names
 from ordersight.sources.tables import TABLE_NAMES, as_tables, trim_trailing
 
@@ -61,6 +65,32 @@ TABLE_FUNCTIONS = {
         "SELECT c.customer_id, c.name, CAST(sum(o.total_amount) AS DECIMAL(38,2)) "
         "FROM customers_crud c JOIN orders_crud o ON o.customer_id = c.customer_id "
         "WHERE c.customer_id = k GROUP BY c.customer_id, c.name"),
+    "customer_order_share": (
+        "() RETURNS TABLE (customer_id STRING, company_name STRING, percent_of_total DECIMAL(38,2))",
+        "SELECT customer_id, company_name, percent_of_total FROM customer_order_shares"),
+    "orders_above_average": (
+        "() RETURNS TABLE (order_id BIGINT, sum_order DECIMAL(38,2))",
+        "SELECT order_id, sum_order FROM large_orders"),
+    "list_customers": (
+        "() RETURNS TABLE (customer_id BIGINT, name STRING, email STRING, created_at TIMESTAMP_NTZ)",
+        "SELECT customer_id, name, email, created_at FROM customers_crud"),
+}
+
+# Temporary SQL functions that return one value for every key: name -> (signature, body).
+VALUE_FUNCTIONS = {
+    "total_of_order": (
+        "(k BIGINT) RETURNS DECIMAL(38,2)",
+        f"(SELECT CAST(round(sum({_NET}), 2) AS DECIMAL(38,2)) FROM order_lines WHERE order_id = k)"),
+    "status_of_customer": (
+        "(k STRING) RETURNS STRING",
+        "(SELECT CASE WHEN count(order_id) > 0 THEN 'active' ELSE 'inactive' END FROM order_list "
+        "WHERE customer_id = k)"),
+    "stock_of_product": (
+        "(k BIGINT) RETURNS INT",
+        "(SELECT CAST(max(units_in_stock) AS INT) FROM products WHERE product_id = k)"),
+    "orders_of_date": (
+        "(k DATE) RETURNS BIGINT",
+        "(SELECT count(order_id) FROM order_list WHERE order_date = k)"),
 }
 
 
@@ -78,8 +108,11 @@ def register_catalog(source, data_dir=None) -> list[str]:
      .createOrReplaceTempView("order_list"))
     orders_with_customer_names(t, view_name="orders_with_customer_names")
     customers_without_orders(t, view_name="customers_without_orders")
-    names += ["order_lines", "order_list", "orders_with_customer_names", "customers_without_orders"]
-    for fn, (signature, body) in TABLE_FUNCTIONS.items():
+    customer_order_share(t).createOrReplaceTempView("customer_order_shares")
+    orders_above_average(t).createOrReplaceTempView("large_orders")
+    names += ["order_lines", "order_list", "orders_with_customer_names", "customers_without_orders",
+              "customer_order_shares", "large_orders"]
+    for fn, (signature, body) in (TABLE_FUNCTIONS | VALUE_FUNCTIONS).items():
         t.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fn}{signature} RETURN {body}")
         names.append(fn)
     return names

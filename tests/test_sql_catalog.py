@@ -74,3 +74,19 @@ def test_functions_answer_unknown_keys(spark):
     assert spark.sql("SELECT * FROM product_stock(-5)").collect()[0].units_in_stock is None
     assert spark.sql("SELECT * FROM orders_on_date(DATE'1990-01-01')").collect()[0].order_count == 0
     assert spark.sql("SELECT * FROM customer_status('nobody')").collect()[0].status == "inactive"
+
+
+def test_functions_without_keys(spark, shop):
+    register_catalog(shop)
+    _same(spark, "SELECT * FROM customer_order_share()", lookups.customer_order_share(shop))
+    _same(spark, "SELECT * FROM orders_above_average()", lookups.orders_above_average(shop))
+    _same(spark, "SELECT * FROM list_customers()", records.list_customers(shop))
+
+
+def test_single_values_for_known_and_unknown_keys(spark, shop):
+    register_catalog(shop)
+    _same(spark, "SELECT order_id, total_of_order(order_id) FROM order_list", lookups.order_total(shop))
+    _same(spark, "SELECT customer_id, status_of_customer(customer_id) FROM customers", lookups.customer_status(shop))
+    row = spark.sql("SELECT total_of_order(-5), status_of_customer('nobody'), stock_of_product(-5), "
+                    "orders_of_date(DATE'1990-01-01')").first()
+    assert tuple(row) == (None, "inactive", None, 0)
