@@ -78,6 +78,18 @@ def test_token_files_round_trip(spark, odd, none, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_words_encode_as_in_whole_texts():
+    # Made-up strings, dense in white space and signs that split words.
+    rng = np.random.default_rng(3)
+    signs = list(" \n\t ab'sé漢1. \x85\x1f")
+    texts = ["", " ", " a", "  a", "a \nb c", "it's  <|endoftext|> ok",
+             *("".join(rng.choice(signs, n)) for n in rng.integers(0, 14, 5000))]
+    encoder = token_files.Encoder(TOKENIZER)
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert encoder.tokenizer.encode(text, add_special_tokens=False).ids == ids.tolist()
+
+
 def test_packed_boundaries():
     rng = np.random.default_rng(5)
     for sizes in ([1], [0, 0, 3], rng.integers(0, 900, 3000), [5] * 2000, [100_000, 1]):
