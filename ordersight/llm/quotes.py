@@ -6,7 +6,8 @@ what its parent wrote itself, and what it quotes at the second is what the
 parent quoted. A reply is joined to the earliest message that agrees on both;
 failing that, to the one that wrote most of the passages quoted at the lowest
 level, which finds the parent of a trimmed quote, and a grandparent where the
-parent is missing. Only earlier messages (by id) can be quoted.
+parent is missing. A parent without words of its own leaves a blank first level
+and is known by what it quoted. Only earlier messages (by id) can be quoted.
 
 Parents lead to the first message of the conversation by pointer doubling, so a
 conversation of n turns takes log n rounds. Quotes are then left out of the text.
@@ -59,8 +60,8 @@ def parse(text: str | None) -> dict:
         if plain := " ".join(line.lower().split()):
             at.setdefault(level, []).append(plain)
     return {"own": "\n".join(line for level, line in split if not level).strip(),
-            "wrote": _key([*at[0], "", *at[1]]) if at[0] else None,
-            "quotes": _key([*at[1], "", *at[2]]) if at[1] else None,
+            "wrote": _key([*at[0], "", *at[1]]) if at[0] or at[1] else None,
+            "quotes": _key([*at[1], "", *at[2]]) if at[1] or at[2] else None,
             "lines": sorted({_key([line]) for line in at[0]}),
             "passages": [{"level": level, "line": _key([line])} for level in sorted(at) if level for line in at[level]]}
 
@@ -79,7 +80,8 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     parsed = saved(rows.select("id", read("text").alias("p")).select("id", "p.*"))
     originals = parsed.where("wrote IS NOT NULL").groupBy(F.col("wrote").alias("quotes")).agg(F.min("id").alias("whole"))
     quoting = parsed.where("quotes IS NOT NULL").select("id", "quotes", "passages")
-    whole = quoting.join(originals, "quotes", "left").withColumn("whole", F.expr("IF(whole < id, whole, NULL)"))
+    whole = (quoting.join(originals, "quotes", "left").select("id", F.expr("IF(whole < id, whole, NULL)").alias("whole"), "passages")
+             .unionAll(parsed.where("quotes IS NULL AND size(passages) > 0").select("id", F.lit(None).cast("long"), "passages")))
     writers = parsed.select("id", F.explode("lines").alias("line")).groupBy("line").agg(F.min("id").alias("writer"))
     partly = (whole.where("whole IS NULL").select("id", F.explode("passages").alias("q")).select("id", "q.*")
               .join(writers, "line").where("writer < id").groupBy("id", "level", "writer").agg(F.count("*").alias("n"))

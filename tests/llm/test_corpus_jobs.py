@@ -231,3 +231,12 @@ def test_quoted_conversation(spark):
            quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: (1, 0, None, "Shall we meet?\nAt noon?"), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Fine, see you."),
                    4: (4, 0, None, "Who?"), 5: (5, 0, None, "")}
+
+
+def test_replies_to_messages_without_text(spark):
+    # Made-up mail: 3 says nothing and 4 answers it; 5 keeps only the second level, 6 only the third.
+    rows = [(1, "Lunch?"), (2, "Where?\n> Lunch?"), (3, "> Where?\n>> Lunch?"), (4, "Hello?\n> \n>> Where?"),
+            (5, "At mine.\n>\n>> Lunch?"), (6, "Too late.\n>\n>>\n>>> Where?")]
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in
+           quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 1), 6: (1, 2)}
