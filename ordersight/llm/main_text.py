@@ -8,7 +8,9 @@ suffix array sorted to the depth of a repeat worth removing brings equal
 stretches together, and stretches found on distinct pages are cut, so that only
 runs unique to a page remain.
 
-A host is worked on in groups of bounded size. White space within a block
+A large host is worked on in parts of bounded size. What pages of different
+parts have in common is found first, by hashes of all stretches and blocks, so
+the size of a host makes no difference to what is cut. White space within a block
 becomes one space, blocks are joined by line feeds. Pages without html, or with
 nothing but boilerplate, have an empty text.
 """
@@ -16,6 +18,8 @@ nothing but boilerplate, have an empty text.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -81,8 +85,35 @@ def blocks(html: str | None) -> tuple[bool, list[str]]:
     return (True, own) if marked and own else (False, [block for _, block in found])
 
 
-def unique_runs(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of each page without what other pages repeat: stretches of REPEAT tokens or more, or short blocks."""
+@lru_cache(1 << 18)
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little")
+
+
+def _stretch_keys(tokens: np.ndarray) -> np.ndarray:
+    """A key for the REPEAT tokens from each place on, made of the tokens' keys."""
+    count = max(0, len(tokens) - REPEAT + 1)
+    keys = np.zeros(count, dtype=np.uint64)
+    for i in range(REPEAT):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + tokens[i:i + count]
+    return keys.view(np.int64)
+
+
+def _block_keys(page: list[str]) -> np.ndarray:
+    return np.array([_key(f"{block}\n") for block in page], dtype=np.uint64).view(np.int64)
+
+
+def keys(page: list[str]) -> np.ndarray:
+    """The distinct keys of a page's stretches and blocks."""
+    tokens = np.array([_key(w) for block in page for w in block.split()], dtype=np.uint64)
+    return np.unique(np.concatenate([_stretch_keys(tokens), _block_keys(page)]))
+
+
+def unique_runs(pages: list[list[str]], elsewhere: np.ndarray | None = None) -> list[list[str]]:
+    """The blocks of each page without what other pages repeat: stretches of REPEAT tokens or more, or short blocks.
+
+    ``elsewhere`` has the keys of what pages not given here repeat.
+    """
     words = [[block.split() for block in page] for page in pages]
     sizes = np.array([len(b) for page in words for b in page], dtype=np.int64)
     page_of = np.repeat(np.arange(len(pages)), [len(page) for page in words])
@@ -98,7 +129,8 @@ def unique_runs(pages: list[list[str]]) -> list[list[str]]:
         rank = np.unique(rank * (len(stream) + len(names) + 1) + later, return_inverse=True)[1]
         depth += step
     inside = np.zeros(len(stream), dtype=bool)
-    inside[:max(0, len(stream) - REPEAT + 1)] = page[:len(stream) - REPEAT + 1] == page[REPEAT - 1:]
+    last = max(0, len(stream) - REPEAT + 1)
+    inside[:last] = page[:last] == page[REPEAT - 1:]
     starts = np.flatnonzero(inside)
     order = starts[np.lexsort((page[starts], rank[starts]))]
     covered = np.zeros(len(stream) + 1, dtype=np.int64)
@@ -109,11 +141,19 @@ def unique_runs(pages: list[list[str]]) -> list[list[str]]:
         shared = (page[order[firsts]] != page[order[lasts]])[groups]
         np.add.at(covered, order[shared], 1)
         np.add.at(covered, np.minimum(order[shared] + REPEAT, len(stream)), -1)
-    covered = np.cumsum(covered)[:-1] > 0
     seen: dict[str, set[int]] = {}
     for number, own in enumerate(pages):
         for block in own:
             seen.setdefault(block, set()).add(number)
+    if elsewhere is not None and len(elsewhere):
+        tokens = np.array([_key(w) for w in names], dtype=np.uint64)[stream]
+        found = starts[np.isin(_stretch_keys(tokens)[starts], elsewhere)]
+        np.add.at(covered, found, 1)
+        np.add.at(covered, found + REPEAT, -1)
+        for block, known in zip(seen, np.isin(_block_keys(list(seen)), elsewhere)):
+            if known:
+                seen[block].add(-1)
+    covered = np.cumsum(covered)[:-1] > 0
     result, at = [], 0
     for own, split in zip(pages, words):
         kept = []
@@ -127,8 +167,9 @@ def unique_runs(pages: list[list[str]]) -> list[list[str]]:
     return result
 
 
-def _clean_host(table: pa.Table) -> pa.Table:
-    texts = ["\n".join(page) for page in unique_runs(table.column("blocks").to_pylist())]
+def _clean_part(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    runs = unique_runs(table.column("blocks").to_pylist(), elsewhere.column("key").to_numpy())
+    texts = ["\n".join(page) for page in runs]
     return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(texts, pa.string())})
 
 
@@ -140,16 +181,23 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def split(html: pa.Array) -> pa.Array:
         return pa.array([dict(zip(("marked", "blocks"), blocks(h.as_py()))) for h in html], kind)
 
+    @F.arrow_udf("array<bigint>")
+    def page_keys(found: pa.Array) -> pa.Array:
+        return pa.array([keys(page) for page in found.to_pylist()], pa.list_(pa.int64()))
+
     parsed = corpus.saved(pages.select(F.col("page_id").cast("long"), "url", split("html").alias("p"))
                           .select("page_id", "url", "p.*"))
     clear = F.col("marked") | (F.size("blocks") == 0)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#:]*)", 1)), F.lit(""))
     open_pages = parsed.where(~clear).withColumn("host", host)
     shares = open_pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("parts"))
-    cleaned = (open_pages.join(shares, "host")
-               .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
-               .select("host", "part", "page_id", "url", "blocks").groupBy("host", "part")
-               .applyInArrow(_clean_host, "page_id long, url string, text string"))
+    placed = open_pages.join(shares, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "parts"))
+    elsewhere = (placed.where("parts > 1").select("host", "part", F.explode(page_keys("blocks")).alias("key"))
+                 .groupBy("host", "key").agg(F.collect_set("part").alias("among")).where(F.size("among") > 1)
+                 .select(F.col("host").alias("site"), F.explode("among").alias("area"), "key"))
+    cleaned = (placed.select("host", "part", "page_id", "url", "blocks").groupBy("host", "part")
+               .cogroup(elsewhere.groupBy("site", "area"))
+               .applyInArrow(_clean_part, "page_id long, url string, text string"))
     return (parsed.where(clear).select("page_id", "url", F.array_join("blocks", "\n").alias("text")).unionAll(cleaned)
             .withColumn("n_chars", F.length("text").cast("long")))
 

@@ -214,6 +214,7 @@ def test_main_text():
     shared = "every page of this host ends with these same words"
     assert main_text.unique_runs([["Home", "first story", shared], ["Home", f"second tale {shared}"], []]) == [
         ["first story"], ["second tale"], []]
+    assert main_text.unique_runs([["just five words in all"]]) == [["just five words in all"]]
 
 
 def test_pages_without_marked_article(spark):
@@ -223,6 +224,17 @@ def test_pages_without_marked_article(spark):
         0: "Story number 0", 1: "Story number 1", 2: "Story number 2", 9: ""}
 
 
+def test_large_host_is_cleaned_like_a_small_one(spark, monkeypatch):
+    # Made-up pages: each shares a block with one other page, and a stretch within longer text with another.
+    rows = [(i, f"http://h.example/{i}", f"<p>Pair {i // 2}</p><p>Story {i} " + " ".join(f"w{i % 20}-{k}" for k in range(9))
+             + f" {i} end</p>") for i in range(40)]
+    pages = spark.createDataFrame([*rows, (99, "http://small.example/", "<p>Pair 1</p>")],
+                                  "page_id long, url string, html string")
+    monkeypatch.setattr(main_text, "TOGETHER", 4)
+    assert {r.page_id: r.text for r in main_text.main_texts(pages).collect()} == {
+        **{i: f"Story {i} {i} end" for i in range(40)}, 99: "Pair 1"}
+
+
 def test_quoted_conversation(spark):
     # Made-up mail: a chain whose third message trims its quote, a reply to a lost message, and odd rows.
     rows = [(1, "Shall we meet?\nAt noon?"), (2, "Yes.\n\nOn Monday A wrote:\n> Shall we meet?\n> At noon?"),
