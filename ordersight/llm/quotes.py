@@ -82,10 +82,8 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     quoting = parsed.where("quotes IS NOT NULL").select("id", "quotes", "passages")
     whole = (quoting.join(originals, "quotes", "left").select("id", F.expr("IF(whole < id, whole, NULL)").alias("whole"), "passages")
              .unionAll(parsed.where("quotes IS NULL AND size(passages) > 0").select("id", F.lit(None).cast("long"), "passages")))
-    writers = parsed.select("id", F.explode("lines").alias("line")).groupBy("line").agg(F.min("id").alias("writer"))
-    partly = (whole.where("whole IS NULL").select("id", F.explode("passages").alias("q")).select("id", "q.*")
-              .join(writers, "line").where("writer < id").groupBy("id", "level", "writer").agg(F.count("*").alias("n"))
-              .groupBy("id").agg(F.min(F.struct("level", -F.col("n"), -F.col("writer"), "writer"))["writer"].alias("partly")))
+    partly = _writers_of_most(whole.where("whole IS NULL").select("id", F.explode("passages").alias("q")).select("id", "q.*"),
+                              parsed)
     parents = saved(parsed.select("id").join(whole.select("id", "whole"), "id", "left").join(partly, "id", "left")
                     .select("id", F.coalesce("whole", "partly").alias("parent")))
     firsts = _firsts(parents)
@@ -94,14 +92,47 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
                     F.col("parent").alias("parent_id"), F.col("own").alias("text")))
 
 
+def _writers_of_most(quoted: DataFrame, messages: DataFrame) -> DataFrame:
+    """(id, partly): the earlier message that wrote most of the lines quoted at the lowest level known.
+
+    Writers of a quote's rarest line are compared first. Whoever didn't write it
+    can only have written more if none of them wrote all, and is then found by
+    the next lines. Equal sets of lines are looked up once, which keeps greetings
+    that everybody writes and quotes from pairing all messages. Of equals, the
+    writer of a rarer line is taken, then the earliest.
+    """
+    written = messages.select(F.col("id").alias("writer"), F.explode("lines").alias("line"))
+    known = written.groupBy("line").agg(F.count(F.lit(1)).alias("writers"))
+    asked = saved(quoted.distinct().join(known, "line").groupBy("id", "level")
+                  .agg(F.sort_array(F.collect_list(F.struct("writers", "line")))["line"].alias("lines"))
+                  .withColumn("skipped", F.lit(0)))
+
+    def compared(asked: DataFrame) -> DataFrame:
+        answers = (asked.select("lines").distinct().withColumn("line", F.col("lines")[0]).join(written, "line")
+                   .join(messages.select(F.col("id").alias("writer"), F.col("lines").alias("wrote")), "writer")
+                   .groupBy("lines", F.size(F.array_intersect("lines", "wrote")).alias("n")).agg(F.min("writer").alias("writer")))
+        return asked.join(answers, "lines").where("writer < id").select("id", "level", "skipped", "n", "writer")
+
+    first = saved(compared(asked))
+    rest = (asked.drop("skipped").join(first.groupBy("id", "level").agg(F.max("n").alias("n")), ["id", "level"], "left")
+            .withColumn("last", F.size("lines") - F.coalesce("n", F.lit(0)) - 1).where("last > 0")
+            .withColumn("skipped", F.explode(F.sequence(F.lit(1), "last")))
+            .select("id", "level", F.expr("slice(lines, skipped + 1, size(lines))").alias("lines"), "skipped"))
+    return (first.unionAll(compared(rest)).groupBy("id")
+            .agg(F.min(F.struct("level", -F.col("n"), "skipped", "writer"))["writer"].alias("partly")))
+
+
 def _firsts(parents: DataFrame) -> DataFrame:
-    """(id, up, hops): every message's first ancestor and the steps to it; each round doubles the steps taken."""
-    state = parents.select("id", F.coalesce("parent", "id").alias("up"),
-                           F.col("parent").isNotNull().cast("long").alias("hops"))
+    """(id, up, hops): every message's first ancestor and the steps to it.
+
+    Each round doubles the steps taken, and only messages not yet at their first ancestor take part.
+    """
+    state = parents.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("long").alias("hops"),
+                           F.col("parent").isNotNull().alias("open"))
     while True:
         above = state.select(F.col("id").alias("up"), F.col("up").alias("top"), F.col("hops").alias("more"))
-        state = saved(state.join(above, "up").select("id", F.col("top").alias("up"), (F.col("hops") + F.col("more")).alias("hops"),
-                                                     (F.col("more") > 0).alias("moved")))
-        if state.where("moved").isEmpty():
-            return state.drop("moved")
-        state = state.drop("moved")
+        moved = state.where("open").join(above, "up").select(
+            "id", F.col("top").alias("up"), (F.col("hops") + F.col("more")).alias("hops"), (F.col("more") > 0).alias("open"))
+        state = saved(state.where("NOT open").unionAll(moved))
+        if state.where("open").isEmpty():
+            return state.drop("open")

@@ -252,3 +252,25 @@ def test_replies_to_messages_without_text(spark):
     got = {r.message_id: (r.conversation_id, r.parent_id) for r in
            quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: (1, None), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 1), 6: (1, 2)}
+
+
+def test_trimmed_quotes_with_shared_lines(spark):
+    # Made-up mail: greetings that many write, and a quote (6) that mixes in a line of another message.
+    rows = [(1, "Hi all,\nThanks!"), (2, "Hi all,\nThe pump broke.\nIt leaks.\nThanks!"),
+            (3, "Which?\n> Hi all,\n> The pump broke.\n> Thanks!"), (4, "Sent by phone"),
+            (5, "Hi all,\nLunch at one.\nBring cake.\nThanks!"),
+            (6, "Yes.\n> Hi all,\n> Bring cake.\n> Thanks!\n> Sent by phone"), (7, "Bring cake.")]
+    got = {r.message_id: r.parent_id for r in
+           quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: None, 5: None, 6: 5, 7: None}
+
+
+def test_parents_wrote_most_of_the_quote(spark):
+    # Made-up mail: random lines, some far more common than others.
+    rng = random.Random(5)
+    lines = [{f"line {int(rng.paretovariate(0.6)) % 40}" for _ in range(rng.randint(1, 6))} for _ in range(300)]
+    quoted = [{f"line {int(rng.paretovariate(0.6)) % 40}" for _ in range(rng.randint(0, 6))} for _ in range(300)]
+    rows = [(i, "\n".join([*sorted(own), *(f"> {q}" for q in sorted(old))])) for i, (own, old) in enumerate(zip(lines, quoted))]
+    for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect():
+        most = max((len(quoted[r.message_id] & own) for own in lines[:r.message_id]), default=0)
+        assert (0 if r.parent_id is None else len(quoted[r.message_id] & lines[r.parent_id])) == most
