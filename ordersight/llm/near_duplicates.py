@@ -1,10 +1,9 @@
-"""Near-duplicate texts: a MinHash LSH forest proposes, exact Jaccard similarity decides.
+"""Near-duplicate texts: MinHash bands propose, exact Jaccard similarity decides.
 
 A text is the set of its runs of five words (shorter texts: one run of all
-their words). Each tree of the forest orders texts by a MinHash signature of
-its own; texts that share a prefix of it meet. Prefixes are shortened from the
-longest until texts at the threshold would meet in some tree with the target
-probability. Meetings only build groups worth a look: within a group every pair
+their words). Each text has several MinHash signatures; texts that share a
+prefix of one meet. All prefixes have one length, the longest at which texts at
+the threshold meet by some signature with the target probability. Meetings only build groups worth a look: within a group every pair
 is compared exactly, by products of incidence matrices, in blocks of bounded
 size, so a group may hold any share of the corpus and no pair is ever written.
 
