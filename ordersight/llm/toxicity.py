@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import compress
 from math import log
 
 import numpy as np
@@ -114,14 +115,23 @@ class ToxicityModel:
         return corpus.logistic(x @ self.weights[:-1] + self.weights[-1])
 
 
-def _fit_from(words: DataFrame, fold: int | None) -> Ratios:
-    used = words if fold is None else words.where(F.col("fold") != fold)
-    counts = used.groupBy("word").agg(*[F.sum(F.when(F.col("label") == v, F.col("n")).otherwise(0)).alias(name)
-                                        for v, name in ((1, "toxic"), (0, "ordinary"))]).toArrow()
-    return fit_ratios(*(column.to_pylist() for column in counts.columns))
+def _counted(words: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The words, and how often each fold's toxic and ordinary documents use them."""
+    table = words.groupBy("word").agg(*[
+        F.sum(F.when((F.col("fold") == fold) & (F.col("label") == label), F.col("n")).otherwise(0)).alias(f"n{fold}_{label}")
+        for fold in range(FOLDS) for label in (1, 0)]).toArrow()
+    counts = np.stack([column.to_numpy() for column in table.columns[1:]])
+    return table.column(0).to_pylist(), counts.reshape(FOLDS, 2, -1)
 
 
-def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 2200) -> ToxicityModel:
+def _fit_from(words: list[str], counts: np.ndarray, fold: int | None) -> Ratios:
+    """Ratios learned from all folds but one."""
+    used = counts.sum(axis=0) - (0 if fold is None else counts[fold])
+    known = used.any(axis=0)
+    return fit_ratios(list(compress(words, known)), *used[:, known].tolist())
+
+
+def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 3000) -> ToxicityModel:
     """Learn from at most ``per_class`` labelled documents of each class.
 
     The curve is fitted on ratios that each fold of the sample gets from models
@@ -130,14 +140,14 @@ def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 2200) -> Tox
     spark = docs.sparkSession
     sample = corpus.labelled_sample(docs, labels, "toxic", where, per_class).withColumn(
         "fold", (F.xxhash64("doc_id", F.lit("fold")) % FOLDS + FOLDS) % FOLDS)
-    words = corpus.saved(
+    words, counts = _counted(
         sample.select("fold", "label", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
         .withColumn("word", F.regexp_replace("word", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
         .where(F.col("word") != "").groupBy("fold", "label", "word").agg(F.count(F.lit(1)).alias("n")))
     token = f"{id(spark)}-{sample.semanticHash()}"
     x, y = [], []
     for fold in range(FOLDS):
-        ratios = spark.sparkContext.broadcast(_fit_from(words, fold))
+        ratios = spark.sparkContext.broadcast(_fit_from(words, counts, fold))
         name = f"{token}-{fold}"
 
         def judge(batches, ratios=ratios, name=name):
@@ -156,7 +166,7 @@ def fit(docs: DataFrame, labels: DataFrame, where, per_class: int = 2200) -> Tox
         weights = np.array([0.0] * (1 + len(RUNS)) + [40.0 * (2 * share - 1)])
     else:
         weights = corpus.fit_logistic(x, y, penalty=0.003)
-    return ToxicityModel(_fit_from(words, None), weights, token)
+    return ToxicityModel(_fit_from(words, counts, None), weights, token)
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:

@@ -168,6 +168,13 @@ def test_scores_of_held_out_documents(spark, odd, job, label):
         assert len(odd_scores) == len(ODD) and all(0 <= s <= 1 for s in odd_scores)
 
 
+def test_toxicity_learns_from_3000_documents_a_class(spark):
+    # Made-up documents: each has a word of its own, so the words learned tell how many were read.
+    docs = spark.range(6400).select(F.col("id").alias("doc_id"), F.concat(F.lit("own"), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    assert len(toxicity.fit(docs, labels, F.lit(True)).ratios.words) == 6000
+
+
 def test_line_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     scores, moves, doc = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([0, 0, 0, 0, 1, 2, 2])
