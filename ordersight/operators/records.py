@@ -298,6 +298,8 @@ class ReplayResult:
     orders: DataFrame
     outcomes: DataFrame  # request_id, op, seq, status (applied / noop / failed), reason
     rounds: int
+    lives: DataFrame  # customer_id, name, created_at, first email, deleted_at, of every customer there ever was
+    email_changes: DataFrame  # customer_id, seq, email, requested_at of every set_email that took effect
 
     @property
     def rejected(self) -> DataFrame:
@@ -463,7 +465,40 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None) ->
                                                  F.when(F.col("reason").isNotNull(), F.lit("failed"))
                                                  .otherwise(F.lit("applied"))))
                 .drop("_status"))
-    return ReplayResult(customers, orders, outcomes, rounds)
+    ended = logged.select(F.col("seq").alias("death"), F.col("requested_at").alias("deleted_at"))
+    lives = people.join(ended, "death", "left").select(*CUSTOMER_COLS, "deleted_at")
+    changes = sets.where(F.col("ok")).select("customer_id", "seq", "email", "requested_at")
+    return ReplayResult(customers, orders, outcomes, rounds, lives, changes)
+
+
+def register_customer_history(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
+    """Every customer there ever was, in dated versions: one when first known, and one per change of email.
+
+    A version holds from ``valid_from`` until before ``valid_to``, which is null if it
+    still holds; a deletion ends the last one. Setting the same email again starts
+    none. The register as of a time is the versions that hold then. Writes
+    ``<output_dir>/customer_history``.
+
+    Versions are compared and numbered over ranges of rows, not customer by
+    customer, so one customer with very many changes is shared out by many tasks.
+    """
+    t = as_tables(source, data_dir)
+    root = output_dir or scratch_dir(t.spark, "customer-history")
+    replay = replay_requests(t)
+    # An email in a struct tells "none before" from "null before".
+    states = (replay.lives.select("customer_id", F.lit(0).cast("long").alias("seq"), F.struct("email").alias("state"),
+                                  F.col("created_at").alias("valid_from"))
+              .unionByName(replay.email_changes.select("customer_id", "seq", F.struct("email").alias("state"),
+                                                       F.col("requested_at").alias("valid_from"))))
+    versions = (neighbour_value(states, ["seq"], "state", "before", offset=-1, partition_cols=("customer_id",))
+                .where(~F.col("state").eqNullSafe(F.col("before"))).withColumn("one", F.lit(1)))
+    numbered = prefix_sum(versions, ["customer_id"], ["seq"], "one", "earlier")
+    ends = numbered.select("customer_id", (F.col("earlier") - 1).alias("earlier"), F.col("valid_from").alias("replaced_at"))
+    history = (numbered.join(ends, ["customer_id", "earlier"], "left")
+               .join(replay.lives.select("customer_id", "name", "deleted_at"), "customer_id")
+               .select("customer_id", (F.col("earlier") + 1).cast("int").alias("version"), "name", "state.email", "valid_from",
+                       F.coalesce("replaced_at", "deleted_at").alias("valid_to")))
+    return write_table(history, f"{root}/customer_history")
 
 
 def update_emails(source, data_dir=None, output_dir: str | None = None) -> DataFrame:

@@ -53,3 +53,25 @@ def replay_sequential(customers, orders, requests):
                 ords[next_o] = {"order_id": next_o, "customer_id": cid, "order_date": r["requested_at"],
                                 "total_amount": amount}
     return list(cust.values()), list(ords.values()), rejected
+
+
+def history_sequential(customers, requests):
+    """Rows (customer_id, version, name, email, valid_from, valid_to) from replaying ever longer parts of the log."""
+    def register(upto):
+        return {c["customer_id"]: c for c in replay_sequential(customers, [], ordered[:upto])[0]}
+
+    ordered = sorted(requests, key=lambda r: (r["requested_at"], r["request_id"]))
+    versions = {c["customer_id"]: [[c["name"], c["email"], c["created_at"], None]] for c in customers}
+    now = register(0)
+    for upto, request in enumerate(ordered, 1):
+        before, now = now, register(upto)
+        at = request["requested_at"]
+        for cid in before.keys() - now.keys():
+            versions[cid][-1][3] = at
+        for cid in now.keys() - before.keys():
+            versions[cid] = [[now[cid]["name"], now[cid]["email"], at, None]]
+        for cid in now.keys() & before.keys():
+            if now[cid]["email"] != before[cid]["email"]:
+                versions[cid][-1][3] = at
+                versions[cid].append([now[cid]["name"], now[cid]["email"], at, None])
+    return sorted(((cid, k, *v) for cid, held in versions.items() for k, v in enumerate(held, 1)), key=str)

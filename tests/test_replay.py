@@ -9,7 +9,7 @@ import pytest
 
 from fixtures import sf_dir, tables
 from ordersight.operators import records
-from replay_model import replay_sequential
+from replay_model import history_sequential, replay_sequential
 
 T = dt.datetime
 
@@ -109,3 +109,50 @@ def test_email_clash_sweep_matches_pairwise_check(spark):
         spark.createDataFrame(probes, "request_id long, email string, seq long, self long"),
         spark.createDataFrame(intervals, "email string, holder long, start long, end long"))
     assert {r.request_id for r in got.collect()} == want
+
+
+REQUEST_COLS = ["request_id", "op", "customer_id", "name", "email", "total_amount", "requested_at", "received_at"]
+
+
+def _history(customers, requests):
+    return history_sequential([dict(zip(records.CUSTOMER_COLS, r)) for r in customers],
+                              [dict(zip(REQUEST_COLS, r)) for r in set(requests)])
+
+
+def test_history_of_random_requests(spark):
+    # An invented log over few customers and emails, so that most requests depend on others; several at the same time.
+    rng = random.Random(8)
+    customers = [(i, f"C{i}", None if i == 3 else f"{i}@x", T(2024, 1, i)) for i in range(1, 6)]
+    requests = []
+    for i in range(40):
+        op = rng.choice(["set_email"] * 7 + ["create_customer"] * 2 + ["delete_customer"])
+        at = T(2025, 1, 1) + dt.timedelta(hours=rng.randrange(25))
+        requests.append((i, op, None if op == "create_customer" else rng.choice([1, 1, 1, rng.randrange(1, 20), None]),
+                         rng.choice(["N", "N" * 101, "M", "M"]) if op == "create_customer" else None,
+                         None if op == "delete_customer" else rng.choice([None, "1@x", "2@x", "a@x", "b@x", "A@x", "e" * 101]),
+                         None, at, at))
+    shop = tables(spark, customers_crud=customers, crud_requests=requests + requests[:9])
+    got = records.register_customer_history(shop)
+    assert got.columns == ["customer_id", "version", "name", "email", "valid_from", "valid_to"]
+    expected = _history(customers, requests)
+    assert sorted(map(tuple, got.collect()), key=str) == expected
+    assert max(r[1] for r in expected) > 2 and any(r[5] for r in expected)
+
+
+def test_history_reads_as_the_register_at_any_time(spark, tmp_path):
+    folder = sf_dir("odd")
+    read = _reader(folder)
+    records.register_customer_history(spark, folder, str(tmp_path))
+    history = [tuple(r) for r in spark.read.parquet(str(tmp_path / "customer_history")).collect()]
+    assert len({r[:2] for r in history}) == len(history)
+    stored = {r[0] for r in read("customers_crud")}
+    for until in (T(2025, 1, 20), T(2025, 3, 1, 12), T(2026, 1, 1)):
+        customers, _, _ = _expected(read("customers_crud"), [], [r for r in read("crud_requests") if r[6] <= until])
+        # Stored customers are known from the start, whatever their creation date.
+        held = [(cid, name, email) for cid, version, name, email, start, end in history
+                if (version == 1 and cid in stored or start <= until) and (end is None or end > until)]
+        assert sorted(held) == sorted((c["customer_id"], c["name"], c["email"]) for c in customers)
+
+
+def test_history_of_empty_tables(spark):
+    assert records.register_customer_history(tables(spark)).collect() == []
