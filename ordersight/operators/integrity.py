@@ -1,8 +1,7 @@
 """Integrity checks: keys, references, required values, value rules, lengths.
 
 Parquet tables enforce no constraints, so each rule is a query that returns
-its violations. The generic checks (``primary_key_violations``,
-``orphans`` ...) return violating rows or keys for any DataFrame; the table
+its violations. The generic checks (``key_summary``, ``orphans`` ...) return violating rows or keys for any DataFrame; the table
 reports summarize them for the whole data set, one row per rule.
 
 Every check is an aggregate that Spark can combine map-side, or an anti join
@@ -48,6 +47,25 @@ LENGTH_LIMITS = {
     "customers_crud": {"name": 100, "email": 100},
 }
 
+# Declared ranges of numbers: type -> (least, greatest), both allowed.
+NUMBER_RANGES = {"smallint": ("-32768", "32767"), "integer": ("-2147483648", "2147483647"),
+                 "numeric(10,2)": ("-99999999.99", "99999999.99")}
+# Declared number types, per table and column.
+NUMBER_TYPES = {
+    "order_headers": {"order_id": "smallint", "employee_id": "smallint", "ship_via": "smallint"},
+    "order_details": {"order_id": "smallint", "product_id": "smallint", "quantity": "smallint"},
+    "products": {"product_id": "smallint", "supplier_id": "smallint", "category_id": "smallint",
+                 "units_in_stock": "smallint", "units_on_order": "smallint", "reorder_level": "smallint",
+                 "discontinued": "integer"},
+    "employees": {"employee_id": "smallint", "reports_to": "smallint"},
+    "suppliers": {"supplier_id": "smallint"},
+    "categories": {"category_id": "smallint"},
+    "shippers": {"shipper_id": "smallint"},
+    "customers_crud": {"customer_id": "integer"},
+    "orders_crud": {"order_id": "integer", "customer_id": "integer", "total_amount": "numeric(10,2)"},
+}
+
+
 def _conditions() -> dict[str, tuple[str, Column]]:
     """Value rules: name -> (table, condition that must not be false)."""
     return {
@@ -80,15 +98,6 @@ def key_summary(df: DataFrame, cols: list[str]) -> DataFrame:
                  (~F.min(row).eqNullSafe(F.max(row))).alias("conflicting")))
 
 
-def primary_key_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Repeated non-null keys with their row count."""
-    return key_summary(df, cols).where(F.col("row_count") > 1).drop("conflicting")
-
-
-def null_key_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
-
-
 def orphans(child: DataFrame, col: Column | str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-null reference matches no parent row."""
     value = F.col(col) if isinstance(col, str) else col
@@ -97,10 +106,6 @@ def orphans(child: DataFrame, col: Column | str, parent: DataFrame, parent_col:
             .join(keys, "_ref", "left_anti"))
 
 
-def missing_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
-
-
 def repeated_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Non-null values held by more than one row (any number of nulls is allowed)."""
     return (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
@@ -112,39 +117,34 @@ def failing_condition(df: DataFrame, condition: Column) -> DataFrame:
     """Rows for which the condition is false; an unknown (null) result passes."""
     return df.where(~F.coalesce(condition, F.lit(True)))
 
-
-def too_long(df: DataFrame, limits: dict[str, int]) -> DataFrame:
-    """Rows with a text value longer (in characters) than its limit."""
-    return df.where(reduce(lambda a, b: a | b,
-                           [F.length(F.col(c)) > n for c, n in limits.items()]))
-
 # ---------------------------------------------------------------- table reports
 
 
 def check_primary_keys(source, data_dir=None) -> DataFrame:
     """Null, repeated and conflicting primary keys of every table, one row per table.
 
-    One aggregate per table groups by the key (null keys form their own
-    groups), and a second, tiny aggregate summarizes the groups.
+    Keys are counted without the other columns. Only rows whose key is repeated
+    are then compared as a whole, to tell copies from conflicts.
     """
     t = as_tables(source, data_dir)
     frames = []
     for name in TABLE_NAMES:
-        raw = t.raw(name)
-        cols = PRIMARY_KEYS[name]
-        row = F.struct(*[F.col(c) for c in raw.columns])
-        per_key = (raw.groupBy(*cols)
-                   .agg(F.count(F.lit(1)).alias("n"),
-                        (~F.min(row).eqNullSafe(F.max(row))).alias("conflicting"))
-                   .withColumn("nk", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])))
-        repeated = ~F.col("nk") & (F.col("n") > 1)
+        raw, cols = t.raw(name), PRIMARY_KEYS[name]
+        no_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+        per_key = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).withColumn("nk", no_key)
+        repeated = per_key.where("NOT nk AND n > 1")
         frames.append(per_key.agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum(F.when(F.col("nk"), F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
-            F.count(F.when(repeated, 1)).alias("repeated_keys"),
-            F.coalesce(F.sum(F.when(repeated, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
-            F.count(F.when(repeated & F.col("conflicting"), 1)).alias("conflicting_keys")))
-    return _union(frames)
+            F.sum(F.when(F.col("nk"), F.col("n"))).alias("null_key_rows"),
+            F.count(F.when(~F.col("nk") & (F.col("n") > 1), 1)).alias("repeated_keys"),
+            F.sum(F.when(~F.col("nk") & (F.col("n") > 1), F.col("n") - 1)).alias("surplus_rows"),
+            F.lit(0).cast("bigint").alias("conflicting_keys")).withColumn("table_name", F.lit(name)))
+        conflicts = key_summary(raw.join(repeated, cols, "left_semi"), cols).where("conflicting")
+        nothing = F.lit(0).cast("bigint")
+        frames.append(conflicts.agg(nothing.alias("null_key_rows"), nothing.alias("repeated_keys"), nothing.alias("surplus_rows"),
+                                    F.count(F.lit(1)).alias("conflicting_keys")).withColumn("table_name", F.lit(name)))
+    counts = ["null_key_rows", "repeated_keys", "surplus_rows", "conflicting_keys"]
+    return (_union(frames).groupBy("table_name")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
@@ -252,3 +252,31 @@ CHECK_DOMAINS_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{c}' AS column_name, {n} AS max_length,"
     f" count(*) FILTER (WHERE length({c}) > {n}) AS too_long_rows FROM {table}"
     for table, limits in LENGTH_LIMITS.items() for c, n in limits.items())
+
+
+def out_of_range(value: Column, declared_type: str) -> Column:
+    """Whether a number doesn't fit its declared type, as a database would judge after rounding; false for nulls."""
+    low, high = (F.lit(bound).cast("decimal(38,2)") for bound in NUMBER_RANGES[declared_type])
+    exact = F.round(value.cast("decimal(38,6)"), 2 if declared_type.startswith("numeric") else 0)
+    return F.coalesce((exact < low) | (exact > high), F.lit(False))
+
+
+def check_numeric_domains(source, data_dir=None) -> DataFrame:
+    """Numbers beyond the range of their declared column type, one row per column (zeros included).
+
+    The tables here hold wider types than the order database they may go back to.
+    """
+    t = as_tables(source, data_dir)
+    frames = []
+    for table, types in NUMBER_TYPES.items():
+        counts = t.raw(table).agg(*[F.count(F.when(out_of_range(F.col(c), kind), 1)).alias(c) for c, kind in types.items()])
+        stack = ", ".join(f"'{c}', '{kind}', `{c}`" for c, kind in types.items())
+        frames.append(counts.selectExpr(
+            f"'{table}' AS table_name", f"stack({len(types)}, {stack}) AS (column_name, declared_type, out_of_range_rows)"))
+    return _union(frames)
+
+
+CHECK_NUMERIC_DOMAINS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, '{kind}' AS declared_type,"
+    f" count(*) FILTER (WHERE round({c}, 2) NOT BETWEEN {' AND '.join(NUMBER_RANGES[kind])}) AS out_of_range_rows FROM {table}"
+    for table, types in NUMBER_TYPES.items() for c, kind in types.items())

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.measures import band, mean_r2, order_totals, pct_r2, price2, r2
 from ordersight.functions.sqltext import (LINES_CTE, ORDERS_CTE, mean4_sql, net_sql, pct_sql,
                                           r2_sql)
-from ordersight.sources.tables import as_tables
+from ordersight.sources.tables import as_tables, trim_trailing
 
 
 def key_frame(spark, keys, column: str, dtype: str, default: DataFrame) -> DataFrame:
@@ -30,6 +30,26 @@ def key_frame(spark, keys, column: str, dtype: str, default: DataFrame) -> DataF
     return spark.createDataFrame([(v,) for v in values], f"{column} {dtype}")
 
 
+def wanted_rows(stored: DataFrame, column: str | Column, keys) -> DataFrame:
+    """The stored rows whose ``column`` is one of ``keys``; all of them without keys.
+
+    Keys given as values become a filter that the scan can use, a table of keys a
+    semi join. Either way few rows are left to compare and aggregate.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    if keys is None:
+        return stored
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias("_wanted"))
+        return stored.join(wanted, value == F.col("_wanted"), "left_semi")
+    return stored.where(value.isin(list(keys) if isinstance(keys, (list, tuple, set)) else [keys]))
+
+
+def _key_values(frame: DataFrame, keys):
+    """``keys`` as :func:`wanted_rows` takes them: the key frame for a table of keys, else the values."""
+    return frame if isinstance(keys, DataFrame) else keys
+
+
 def _has_rows(df: DataFrame, key: str) -> DataFrame:
     """Distinct keys of ``df`` with a marker column, for left-join existence flags."""
     return df.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.lit(True).alias("_hit"))
@@ -42,7 +62,8 @@ def order_total(source, data_dir=None, keys=None) -> DataFrame:
     """
     t = as_tables(source, data_dir)
     k = key_frame(t.spark, keys, "order_id", "bigint", t.orders().select("order_id"))
-    totals = order_totals(t.lines()).select("order_id", "net_sum")
+    lines = t.lines() if keys is None else t.lines(wanted_rows(t.raw("order_details"), "order_id", _key_values(k, keys)))
+    totals = order_totals(lines).select("order_id", "net_sum")
     return k.join(totals, "order_id", "left").select("order_id", r2("net_sum").alias("total_amount"))
 
 
@@ -63,8 +84,13 @@ def customer_order_history(source, data_dir=None, keys=None) -> DataFrame:
     t = as_tables(source, data_dir)
     known = t.customers().select("customer_id")
     k = key_frame(t.spark, keys, "customer_id", "string", known).join(known, "customer_id", "left_semi")
-    totals = order_totals(t.lines()).select("order_id", r2("net_sum").alias("total_amount"))
-    orders = t.orders().select("order_id", "customer_id", "order_date").join(totals, "order_id")
+    orders, lines = t.orders(), t.lines()
+    if keys is not None:
+        headers = wanted_rows(t.raw("order_headers"), trim_trailing(F.col("customer_id")), _key_values(k, keys))
+        orders = t.orders(stored=headers)
+        lines = t.lines(wanted_rows(t.raw("order_details"), "order_id", headers.select("order_id")))
+    totals = order_totals(lines).select("order_id", r2("net_sum").alias("total_amount"))
+    orders = orders.select("order_id", "customer_id", "order_date").join(totals, "order_id")
     return (orders.join(k, "customer_id")
             .select("customer_id", "order_id", "order_date", "total_amount"))
 
@@ -111,7 +137,9 @@ def customer_status(source, data_dir=None, keys=None, labels=("active", "inactiv
     """
     t = as_tables(source, data_dir)
     k = key_frame(t.spark, keys, "customer_id", "string", t.customers().select("customer_id"))
-    ordered = _has_rows(t.orders(), "customer_id")
+    # Copies of an order don't change who ordered, so none are looked for.
+    headers = t.raw("order_headers").select(trim_trailing(F.col("customer_id")).alias("customer_id"))
+    ordered = _has_rows(wanted_rows(headers, "customer_id", None if keys is None else _key_values(k, keys)), "customer_id")
     return (k.join(ordered, "customer_id", "left")
             .select("customer_id", F.when(F.col("_hit"), F.lit(labels[0]))
                     .otherwise(F.lit(labels[1])).alias("status")))
@@ -155,7 +183,9 @@ def orders_on_date(source, data_dir=None, keys=None, start=dt.date(2019, 1, 1),
     days = (end - start).days + 1
     calendar = t.spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("order_date"))
     k = key_frame(t.spark, keys, "order_date", "date", calendar)
-    counts = t.orders().groupBy("order_date").agg(F.count(F.lit(1)).alias("n"))
+    headers = (t.raw("order_headers").where(F.col("order_date").between(start, end)) if keys is None
+               else wanted_rows(t.raw("order_headers"), "order_date", _key_values(k, keys)))
+    counts = t.orders(stored=headers).groupBy("order_date").agg(F.count(F.lit(1)).alias("n"))
     return k.join(counts, "order_date", "left").select(
         "order_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count"))
 

@@ -404,9 +404,10 @@ def last_week_orders_range_join(source, data_dir=None, days: int = 7) -> DataFra
     t = as_tables(source, data_dir)
     bounds = (t.raw("order_headers").agg(F.max("order_date").alias("hi"))
               .select(F.date_sub("hi", days).alias("lo"), "hi"))
-    o = t.orders()
-    return (o.join(F.broadcast(bounds), o["order_date"].between(bounds["lo"], bounds["hi"]))
-            .select("order_id", "order_date"))
+    # Rows out of range go before copies are looked for, so few are shuffled.
+    stored = t.raw("order_headers").select("order_id", "order_date", "customer_id")
+    recent = stored.join(F.broadcast(bounds), stored["order_date"].between(bounds["lo"], bounds["hi"]))
+    return t.orders(stored=recent).select("order_id", "order_date")
 
 
 def order_size_bands(source, data_dir=None, low: int = 500, high: int = 2000,

@@ -34,9 +34,12 @@ def judge_table(t, name: str) -> DataFrame:
     Checks in order: null_key, duplicate_key (another distinct row holds the
     key), then unknown_<column> for each reference that names no row of the
     parent's input.
+
+    Rows are partitioned by key once; copies, key counts and the join between
+    them all use that partitioning.
     """
-    distinct = t.raw(name).distinct()
     keys = PRIMARY_KEYS[name]
+    distinct = t.raw(name).repartition(*keys).distinct()
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     per_key = (distinct.where(has_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_holders")))
     judged = distinct.join(per_key, keys, "left")

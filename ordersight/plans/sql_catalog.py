@@ -8,9 +8,9 @@ table of keys, Spark plans it as one join, for example::
 
     SELECT t.* FROM wanted_orders w, LATERAL order_total(w.order_id) t
 
-``customer_status``, ``product_stock`` and ``orders_on_date`` answer every key: an
-unknown customer is inactive, an unknown product's stock is null, and a date
-without orders has 0. The others return no row for a key with no match;
+``order_total``, ``customer_status``, ``product_stock`` and ``orders_on_date`` answer every
+key: an unknown order's total is null, an unknown customer is inactive, an
+unknown product's stock is null, and a date without orders has 0. The others return no row for a key with no match;
 ``LEFT JOIN LATERAL f(w.key) ON true`` keeps such keys with nulls.
 
 ``total_of_order``, ``status_of_customer``, ``stock_of_product`` and ``orders_of_date``
@@ -19,8 +19,10 @@ return the same answers as single values, for use in any expression.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.functions.sqltext import LINES_CTE, ORDERS_CTE, net_sql, r2_sql
 from ordersight.operators.lookups import customer_order_share, orders_above_average
 from ordersight.operators.records import customers_without_orders, orders_with_customer_names
 from ordersight.sources.tables import TABLE_NAMES, as_tables, trim_trailing
@@ -31,9 +33,8 @@ _NET = ("CAST(unit_price AS DECIMAL(12,2)) * quantity * (1.00 - CAST(discount AS
 TABLE_FUNCTIONS = {
     "order_total": (
         "(k BIGINT) RETURNS TABLE (order_id BIGINT, total_amount DECIMAL(38,2))",
-        f"SELECT o.order_id, CAST(round(sum({_NET}), 2) AS DECIMAL(38,2)) "
-        "FROM (SELECT DISTINCT order_id FROM order_list) o LEFT JOIN order_lines l ON l.order_id = o.order_id "
-        "WHERE o.order_id = k GROUP BY o.order_id"),
+        f"SELECT q.k, CAST(round(sum({_NET}), 2) AS DECIMAL(38,2)) "
+        "FROM (SELECT k AS k) q LEFT JOIN order_lines l ON l.order_id = q.k GROUP BY q.k"),
     "customer_order_history": (
         "(k STRING) RETURNS TABLE (customer_id STRING, order_id BIGINT, order_date DATE, "
         "total_amount DECIMAL(38,2))",
@@ -116,3 +117,30 @@ def register_catalog(source, data_dir=None) -> list[str]:
         t.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {fn}{signature} RETURN {body}")
         names.append(fn)
     return names
+
+
+def order_line_sheet_sql(source, data_dir=None) -> DataFrame:
+    """Every order line with its order's total, customer status, product stock and orders of the day.
+
+    The query is plain SQL over the catalog's single-value functions, as a SQL user
+    would write it; they answer unknown and missing keys too.
+    """
+    t = as_tables(source, data_dir)
+    register_catalog(t)
+    return t.spark.sql("""
+        SELECT l.order_id, l.product_id, total_of_order(l.order_id) AS total_amount,
+               status_of_customer(o.customer_id) AS customer_status, stock_of_product(l.product_id) AS units_in_stock,
+               orders_of_date(o.order_date) AS orders_that_day
+        FROM order_lines l LEFT JOIN order_list o ON o.order_id = l.order_id""")
+
+
+ORDER_LINE_SHEET_SQL_SQL = f"""
+WITH {LINES_CTE}, {ORDERS_CTE},
+t AS (SELECT order_id, {r2_sql(f"sum({net_sql()})")} AS total FROM l GROUP BY order_id),
+d AS (SELECT order_date, count(*) AS n FROM o GROUP BY order_date)
+SELECT l.order_id, l.product_id, t.total AS total_amount,
+       CASE WHEN o.customer_id IS NULL THEN 'inactive' ELSE 'active' END AS customer_status,
+       CAST(p.units_in_stock AS INTEGER) AS units_in_stock, coalesce(d.n, 0) AS orders_that_day
+FROM l JOIN t ON t.order_id = l.order_id LEFT JOIN o ON o.order_id = l.order_id
+LEFT JOIN products p ON p.product_id = l.product_id LEFT JOIN d ON d.order_date = o.order_date
+"""

@@ -133,18 +133,21 @@ class Tables:
             self._cache[key] = build()
         return self._cache[key]
 
-    def lines(self) -> DataFrame:
+    def lines(self, stored: DataFrame | None = None) -> DataFrame:
         """Distinct order lines, partitioned by order_id.
 
         Rows that agree on (order_id, product_id) are copies, so one row per
         key is the distinct rows. De-duplicating on the key (rather than on
         every column) lets the optimizer drop the columns a job never uses
         from the scan and the shuffle.
+
+        ``stored`` gives the rows of ``order_details`` to look at, if not all.
         """
-        return self._memo("lines", lambda: self.raw("order_details")
-                          .repartition("order_id").dropDuplicates(["order_id", "product_id"]))
+        if stored is None:
+            return self._memo("lines", lambda: self.lines(self.raw("order_details")))
+        return stored.repartition("order_id").dropDuplicates(["order_id", "product_id"])
 
-    def orders(self, where: Column | None = None) -> DataFrame:
+    def orders(self, where: Column | None = None, stored: DataFrame | None = None) -> DataFrame:
         """Distinct order headers, partitioned by order_id, customer_id right-trimmed.
 
         Rows that agree on order_id are copies; as for :meth:`lines`, keeping
@@ -155,7 +158,10 @@ class Tables:
         predicate reaches the Parquet scan (a filter on a non-key column cannot
         pass the de-duplication), and row groups outside a date range are
         skipped. It sees customer_id as stored, trailing blanks included.
+        ``stored`` gives the rows of ``order_headers`` to look at, if not all.
         """
+        if stored is not None:
+            return self._distinct_orders(stored if where is None else stored.where(where))
         if where is None:
             return self._memo("orders", lambda: self._distinct_orders(self.raw("order_headers")))
         return self._distinct_orders(self.raw("order_headers").where(where))

@@ -72,6 +72,7 @@ def test_register_views(spark, shop):
 def test_functions_answer_unknown_keys(spark):
     register_catalog(spark, sf_dir("sf0.001"))
     assert spark.sql("SELECT * FROM product_stock(-5)").collect()[0].units_in_stock is None
+    assert spark.sql("SELECT * FROM order_total(-5)").collect()[0].total_amount is None
     assert spark.sql("SELECT * FROM orders_on_date(DATE'1990-01-01')").collect()[0].order_count == 0
     assert spark.sql("SELECT * FROM customer_status('nobody')").collect()[0].status == "inactive"
 
