@@ -5,9 +5,10 @@
   absolute error within each group), computed with a distributed quantile
   aggregate over the training orders.
 * ``monthly_revenue_forecast``: next months of net revenue per category from
-  a trend-plus-month-of-year least-squares fit. The fact rows are aggregated to
-  one value per category and month in Spark; only those short monthly series
-  reach pandas, one category per task.
+  a trend-plus-month-of-year least-squares fit, in which a month counts half as
+  much as the one a year after it. The fact rows are aggregated to one value per
+  category and month in Spark; only those short monthly series reach pandas,
+  one category per task. ``revenue_forecast_error`` judges it on months held back.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ def shipping_delay_forecast(source, data_dir=None, split=dt.date(2024, 7, 1)) ->
             .select("order_id", F.coalesce("predicted_days", fallback).alias("predicted_days")))
 
 
+HALF_LIFE = 12  # months
 FORECAST_SCHEMA = ("category_id bigint, forecast_year int, forecast_month int, "
                    "forecast_revenue double, method string")
 
@@ -53,12 +55,14 @@ FORECAST_SCHEMA = ("category_id bigint, forecast_year int, forecast_month int, "
 def _fit_and_forecast(horizon: int, last: int):
     """Forecast of one category for the months after ``last``, from a level, a trend and months of the year.
 
+    From a category's first sale on, months without sales count as 0.
     A slight penalty on trend and months settles what a short history leaves
     open in favour of small effects, so one model serves any length.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf["t"].to_numpy(dtype=float)
-        y = pdf["revenue"].to_numpy(dtype=float)
+        history = pdf.set_index("t")["revenue"].reindex(range(pdf["t"].min(), last + 1), fill_value=0.0)
+        t, y = history.index.to_numpy(dtype=float), history.to_numpy(dtype=float)
+        weight = 0.5 ** ((last - t) / HALF_LIFE)
         future = np.arange(last + 1, last + 1 + horizon, dtype=float)
 
         def design(ts):
@@ -66,7 +70,7 @@ def _fit_and_forecast(horizon: int, last: int):
 
         x = design(t)
         penalty = np.diag([0.0] + [1e-7] * 13)
-        pred = design(future) @ np.linalg.solve(x.T @ x + penalty, x.T @ y)
+        pred = design(future) @ np.linalg.solve((x.T * weight) @ x + penalty, (x.T * weight) @ y)
         return pd.DataFrame({"category_id": int(pdf["category_id"].iloc[0]), "forecast_year": (future // 12).astype(int),
                              "forecast_month": (future % 12).astype(int) + 1,
                              "forecast_revenue": np.clip(pred, 0, None), "method": "trend_plus_month"})
@@ -83,14 +87,39 @@ def monthly_category_revenue(t) -> DataFrame:
             .groupBy("category_id", "y", "m").agg(F.sum("s").alias("revenue")))
 
 
+def _series(t) -> DataFrame:
+    """(category_id, t, revenue), t counting months."""
+    return monthly_category_revenue(t).select(
+        "category_id", (F.col("y") * 12 + F.col("m") - 1).alias("t"), F.col("revenue").cast("double"))
+
+
+def _last_month(t) -> int:
+    """The last month with orders, so that every category is forecast for the same months."""
+    return t.raw("order_headers").agg(F.max(F.year("order_date") * 12 + F.month("order_date") - 1)).first()[0] or 0
+
+
+def revenue_forecast_error(source, data_dir=None, horizon: int = 6) -> DataFrame:
+    """How far forecasts of the last ``horizon`` months were off, had they been made before them.
+
+    Per category: the mean absolute error of the forecast, and that of repeating
+    the same months of the year before.
+    """
+    t = as_tables(source, data_dir)
+    series, last = _series(t).checkpoint(), _last_month(t)
+    made = (series.where(F.col("t") <= last - horizon).groupBy("category_id")
+            .applyInPandas(_fit_and_forecast(horizon, last - horizon), FORECAST_SCHEMA)
+            .select("category_id", (F.col("forecast_year") * 12 + F.col("forecast_month") - 1).alias("t"), "forecast_revenue"))
+    before = series.select("category_id", (F.col("t") + 12).alias("t"), F.col("revenue").alias("before"))
+    actual, repeated = F.coalesce("revenue", F.lit(0.0)), F.coalesce("before", F.lit(0.0))
+    return (made.join(series, ["category_id", "t"], "left").join(before, ["category_id", "t"], "left")
+            .groupBy("category_id").agg(F.avg(F.abs(F.col("forecast_revenue") - actual)).alias("mean_absolute_error"),
+                                        F.avg(F.abs(repeated - actual)).alias("error_of_repeating_last_year")))
+
+
 def monthly_revenue_forecast(source, data_dir=None, horizon: int = 6) -> DataFrame:
     """Forecast net revenue per category for the ``horizon`` months after the data ends."""
     t = as_tables(source, data_dir)
-    series = monthly_category_revenue(t).select(
-        "category_id", (F.col("y") * 12 + F.col("m") - 1).alias("t"), F.col("revenue").cast("double"))
-    # Every category is forecast for the same months, also one that sold nothing lately.
-    last = t.orders().agg(F.max(F.year("order_date") * 12 + F.month("order_date") - 1)).first()[0] or 0
-    forecast = series.groupBy("category_id").applyInPandas(_fit_and_forecast(horizon, last), FORECAST_SCHEMA)
+    forecast = _series(t).groupBy("category_id").applyInPandas(_fit_and_forecast(horizon, _last_month(t)), FORECAST_SCHEMA)
     categories = t.categories().select("category_id", "category_name")
     return (forecast.join(categories, "category_id", "left")
             .select("category_id", "category_name", "forecast_year", "forecast_month",

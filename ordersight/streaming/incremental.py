@@ -83,7 +83,7 @@ def in_months(months: list[tuple[int, int]]):
 
 def _refresh_stream(spark: SparkSession, landing: str, orders: DataFrame, store_path: str,
                     table_path: str, checkpoint: str, summarize: Callable[[DataFrame], DataFrame],
-                    pattern: str | None, max_files_per_trigger: int | None) -> None:
+                    pattern: str | None, max_files_per_trigger: int | None) -> DataFrame:
     store = LineStore(spark, store_path)
 
     def arrived(batch: DataFrame, epoch_id: int) -> None:
@@ -97,9 +97,13 @@ def _refresh_stream(spark: SparkSession, landing: str, orders: DataFrame, store_
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*MONTH).parquet(table_path))
 
+    # The report exists from the start, without rows if no line ever matches an order.
+    report = summarize(store.read())
+    report.where("false").write.mode("ignore").partitionBy(*MONTH).parquet(table_path)
     stream = stream_table(spark, landing, "order_details", pattern, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(arrived), checkpoint)
     refresh(store.waiting())
+    return spark.read.schema(report.schema).parquet(table_path)
 
 
 def _daily(lines: DataFrame) -> DataFrame:
@@ -112,16 +116,14 @@ def _daily(lines: DataFrame) -> DataFrame:
 
 def _monthly(lines: DataFrame) -> DataFrame:
     return (lines.groupBy(*MONTH)
-            .agg(r2(F.sum("net")).alias("monthly_revenue"), F.count(F.lit(1)).alias("line_count"))
-            .withColumn("_order_year", F.col("order_year")).withColumn("_order_month", F.col("order_month")))
+            .agg(r2(F.sum("net")).alias("monthly_revenue"), F.count(F.lit(1)).alias("line_count")))
 
 
 def daily_revenue_table(spark: SparkSession, landing: str, orders: DataFrame, root: str,
                         pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<root>/daily`` current from the line files arriving in ``landing``."""
-    _refresh_stream(spark, landing, orders, f"{root}/store", f"{root}/daily", f"{root}/checkpoint",
-                    _daily, pattern, max_files_per_trigger)
-    return (spark.read.parquet(f"{root}/daily")
+    return (_refresh_stream(spark, landing, orders, f"{root}/store", f"{root}/daily", f"{root}/checkpoint",
+                            _daily, pattern, max_files_per_trigger)
             .select("order_date", F.col("order_count").cast("bigint"), F.col("line_count").cast("bigint"),
                     F.col("revenue").cast("decimal(38,2)")))
 
@@ -129,10 +131,8 @@ def daily_revenue_table(spark: SparkSession, landing: str, orders: DataFrame, ro
 def monthly_revenue_table(spark: SparkSession, landing: str, orders: DataFrame, root: str,
                           pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<root>/monthly`` current from the line files arriving in ``landing``."""
-    _refresh_stream(spark, landing, orders, f"{root}/store", f"{root}/monthly", f"{root}/checkpoint",
-                    lambda lines: _monthly(lines).drop("_order_year", "_order_month"),
-                    pattern, max_files_per_trigger)
-    return (spark.read.parquet(f"{root}/monthly")
+    return (_refresh_stream(spark, landing, orders, f"{root}/store", f"{root}/monthly", f"{root}/checkpoint",
+                            _monthly, pattern, max_files_per_trigger)
             .select(F.col("order_year").cast("int"), F.col("order_month").cast("int"),
                     F.col("monthly_revenue").cast("decimal(38,2)"), F.col("line_count").cast("bigint")))
 

@@ -134,7 +134,15 @@ def test_revenue_forecast_of_short_and_stopped_histories(spark):
     assert sorted((r.category_id, r.forecast_year, r.forecast_month) for r in got) == \
         [(7, 2024, 6), (7, 2024, 7), (8, 2024, 6), (8, 2024, 7)]
     assert all(300 <= r.forecast_revenue <= 800 for r in got if r.category_id == 7)
-    assert all(float(r.forecast_revenue) == pytest.approx(50.0, abs=1) for r in got if r.category_id == 8)
+    # Four months without sales weigh more than the one sale before them.
+    assert all(float(r.forecast_revenue) < 10 for r in got if r.category_id == 8)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_revenue_forecast_beats_repeating_last_year(spark, scale):
+    errors = forecast.revenue_forecast_error(spark, sf_dir(scale)).collect()
+    assert len(errors) > 3
+    assert sum(r.mean_absolute_error for r in errors) < sum(r.error_of_repeating_last_year for r in errors)
 
 
 def test_revenue_forecast_one_row_per_category_and_month(spark):

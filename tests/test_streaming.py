@@ -183,3 +183,15 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
         assert [r.window_start.hour for r in counts.hourly_request_counts(rows).collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("table", [incremental.monthly_revenue_table, incremental.daily_revenue_table])
+def test_revenue_tables_without_matching_lines_are_empty_until_headers_come(spark, root, table):
+    folder = sf_dir("sf0.001")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _drop(landing, "order_details", "all", _pieces(folder, "order_details", 1)[0])
+    orders = Tables(spark, folder).orders()
+    target = os.path.join(root, "report")
+    assert _collect(table(spark, landing, orders.where("false"), target)) == []
+    assert len(_collect(table(spark, landing, orders, target))) > 12
