@@ -32,6 +32,7 @@ chains of dependent requests are short and a few rounds suffice.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -292,19 +293,47 @@ WHERE o.customer_id IS NULL
 # ---------------------------------------------------------------- replay of the log
 
 
+@dataclass
+class RegisterState:
+    """Both registers and the requests refused so far; new ids continue after ``largest_ids``."""
+    customers: DataFrame
+    orders: DataFrame
+    rejected: DataFrame
+    largest_ids: tuple[int, int]
+
+
 @dataclass
 class ReplayResult:
     customers: DataFrame
     orders: DataFrame
     outcomes: DataFrame  # request_id, op, seq, status (applied / noop / failed), reason
     rounds: int
-    lives: DataFrame  # customer_id, name, created_at, first email, deleted_at, of every customer there ever was
+    lives: DataFrame  # customers there ever were: register columns with the first email, birth and death (seq), deleted_at
     email_changes: DataFrame  # customer_id, seq, email, requested_at of every set_email that took effect
+    all_orders: DataFrame  # register columns and seq (0 if stored before) of every order there ever was
+    logged: DataFrame  # the requests with their seq
+    largest_ids: tuple[int, int]  # customer and order id after which new ones continued
 
     @property
     def rejected(self) -> DataFrame:
         return self.outcomes.where(F.col("status") == "failed").select("request_id", "op", "reason")
 
+    def as_of(self, moment: dt.datetime) -> RegisterState:
+        """The state after all requests up to ``moment`` and before the later ones."""
+        last = self.logged.where(F.col("requested_at") <= F.lit(moment)).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+        born = self.lives.where(F.col("birth") <= last)
+        ordered = self.all_orders.where(F.col("seq") <= last)
+        emails = (born.select("customer_id", F.col("birth").alias("seq"), "email")
+                  .unionByName(self.email_changes.where(F.col("seq") <= last).select("customer_id", "seq", "email"))
+                  .groupBy("customer_id").agg(F.max_by("email", "seq").alias("email")))
+        here = born.where(F.col("death").isNull() | (F.col("death") > last)).drop("email").join(emails, "customer_id")
+        gone = born.where(F.col("death") <= last).select("customer_id")
+        largest = (max(self.largest_ids[0], born.agg(F.max("customer_id")).first()[0] or 0),
+                   max(self.largest_ids[1], ordered.agg(F.max("order_id")).first()[0] or 0))
+        return RegisterState(here.select(*CUSTOMER_COLS), cascade_delete(ordered, "customer_id", gone).select(*ORDER_COLS),
+                             self.outcomes.where((F.col("status") == "failed") & (F.col("seq") <= last))
+                             .select("request_id", "op", "reason"), largest)
+
 
 def _lifetimes(initial: DataFrame, creates: DataFrame, deletes: DataFrame, start_id) -> DataFrame:
     """customer_id, birth seq, first email, name, created_at, death seq (null if alive).
@@ -373,15 +402,20 @@ def _alive_at(requests: DataFrame, people: DataFrame) -> DataFrame:
     return r.withColumn("_alive", alive).drop("_cid", "birth", "death")
 
 
-def replay_requests(source, data_dir=None, requests: DataFrame | None = None) -> ReplayResult:
-    """Apply every distinct request once, in request order, to both registers."""
+def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
+                    largest_ids: tuple[int, int] = (0, 0)) -> ReplayResult:
+    """Apply every distinct request once, in request order, to both registers.
+
+    New customers and orders get ids after the registers' largest, or after
+    ``largest_ids`` where a larger one was given to someone deleted since.
+    """
     t = as_tables(source, data_dir)
     spark = t.spark
     checkpoint_root(spark)
     reqs = (requests if requests is not None else t.crud_requests()).distinct()
     logged = number_rows(reqs, ["requested_at", "request_id"], 0, out_col="seq").checkpoint()
     initial = t.customers_crud().select(*CUSTOMER_COLS)
-    start_id = initial.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
+    start_id = max(largest_ids[0], initial.agg(F.max("customer_id")).first()[0] or 0)
     local_reason = _name_reason()
 
     creates0 = (logged.where(F.col("op") == "create_customer")
@@ -433,15 +467,15 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None) ->
     orders_req = orders_req.withColumn(
         "reason", F.when(F.col("customer_id").isNotNull() & ~F.col("_alive"), F.lit("unknown_customer"))
         .when(F.col("total_amount") < 0, F.lit("negative_amount")))
-    start_order = t.orders_crud().agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
+    start_order = max(largest_ids[1], t.orders_crud().agg(F.max("order_id")).first()[0] or 0)
     new_orders = number_rows(orders_req.where(F.col("reason").isNull()), ["seq"], start_order,
                              out_col="order_id")
     gone = people.where(F.col("death").isNotNull()).select("customer_id")
-    orders = (t.orders_crud().select(*ORDER_COLS)
-              .unionByName(new_orders.select("order_id", "customer_id",
-                                             F.col("requested_at").alias("order_date"),
-                                             F.col("total_amount").cast("decimal(10,2)")))
-              .transform(lambda o: cascade_delete(o, "customer_id", gone)).select(*ORDER_COLS))
+    all_orders = (t.orders_crud().select(*ORDER_COLS, F.lit(0).cast("long").alias("seq"))
+                  .unionByName(new_orders.select("order_id", "customer_id",
+                                                 F.col("requested_at").alias("order_date"),
+                                                 F.col("total_amount").cast("decimal(10,2)"), "seq")))
+    orders = cascade_delete(all_orders, "customer_id", gone).select(*ORDER_COLS)
 
     deaths = people.where(F.col("death").isNotNull()).select(F.col("death").alias("seq"),
                                                             F.lit(True).alias("_ok"))
@@ -466,9 +500,9 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None) ->
                                                  .otherwise(F.lit("applied"))))
                 .drop("_status"))
     ended = logged.select(F.col("seq").alias("death"), F.col("requested_at").alias("deleted_at"))
-    lives = people.join(ended, "death", "left").select(*CUSTOMER_COLS, "deleted_at")
+    lives = people.join(ended, "death", "left").select(*CUSTOMER_COLS, "birth", "death", "deleted_at")
     changes = sets.where(F.col("ok")).select("customer_id", "seq", "email", "requested_at")
-    return ReplayResult(customers, orders, outcomes, rounds, lives, changes)
+    return ReplayResult(customers, orders, outcomes, rounds, lives, changes, all_orders, logged, (start_id, start_order))
 
 
 def register_customer_history(source, data_dir=None, output_dir: str | None = None) -> DataFrame:

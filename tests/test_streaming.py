@@ -195,3 +195,29 @@ def test_revenue_tables_without_matching_lines_are_empty_until_headers_come(spar
     target = os.path.join(root, "report")
     assert _collect(table(spark, landing, orders.where("false"), target)) == []
     assert len(_collect(table(spark, landing, orders, target))) > 12
+
+
+def test_one_late_request_replays_only_what_follows_a_snapshot(spark, root, monkeypatch):
+    folder = sf_dir("odd")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    con = duck(folder)
+    parts = ["requested_at < TIMESTAMP '2025-03-20' AND request_id % 97 != 5", "requested_at >= TIMESTAMP '2025-03-20'",
+             "requested_at < TIMESTAMP '2025-03-20' AND request_id % 97 = 5"]
+    replayed = []
+
+    def counted(*args, requests, **kwargs):
+        replayed.append(requests.count())
+        return replay_requests(*args, requests=requests, **kwargs)
+    monkeypatch.setattr(requests, "replay_requests", counted)
+    out = os.path.join(root, "out")
+    for number, part in enumerate(parts):
+        _drop(landing, "crud_requests", str(number), con.sql(f"SELECT * FROM crud_requests WHERE {part}").to_arrow_table())
+        requests.apply_request_stream(spark, landing, Tables(spark, folder), out, os.path.join(root, "checkpoint"))
+    # The second batch starts from a snapshot; the third has requests from the first days on and can't.
+    assert replayed[1] < replayed[0] / 2 and replayed[2] > replayed[0]
+    whole = replay_requests(spark, folder)
+    for name, expected in (("customers_crud", whole.customers), ("orders_crud", whole.orders), ("rejected", whole.rejected)):
+        ok, msg = rows_equal(_collect(spark.read.parquet(f"{out}/{name}").select(*expected.columns)), _collect(expected))
+        assert ok, (name, msg)
+    monkeypatch.undo()
