@@ -37,7 +37,8 @@ MAGIC = b"EFT1"
 HEADER = struct.Struct("<4sIQQII")
 SAMPLE = 512          # high bits between samples
 SHARD_IDS = 1_000_000  # ids after which a shard ends
-WORDS = 300_000       # words whose ids a Python worker remembers before it starts afresh
+WORDS = 500_000       # words whose ids a Python worker remembers before it forgets the less used half
+WORD_IDS = 16         # ids of a word up to which it is remembered for longer
 TOGETHER = 5_000      # new words encoded as one text
 SPACE = "\u0120"      # how byte-level vocabularies write a space
 
@@ -106,11 +107,26 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
-        self._forget()
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def _taken(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these numbers, one word after the other, and where each begins and the last ends."""
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])], upto
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep the more used half of the words, the newer ones of equal use; past uses count half from now on."""
+        kept = np.sort(np.argsort(self.uses, kind="stable")[-(WORDS // 2):])
+        kept = kept[np.diff(self.ends)[kept] <= WORD_IDS]
+        self.ids, self.ends = self._taken(kept)
+        self.uses = self.uses[kept] // 2
+        stays = np.zeros(len(self.numbers), bool)
+        stays[kept] = True
+        words = list(compress(self.numbers, stays))
+        self.numbers = defaultdict(count(len(words)).__next__, zip(words, range(len(words))))
 
     def _encoded(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -127,17 +143,16 @@ class Encoder:
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.numbers) >= WORDS or len(self.ids) >= 8 * WORDS:
+        if len(self.numbers) >= WORDS or len(self.ids) >= WORD_IDS * WORDS:
             self._forget()
         split = [t.split(" ") for t in texts]
         firsts = [words.pop(0) for words in split]
         known = len(self.numbers)
         numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
         self._learn(list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1])
-        starts = self.ends[numbers]
-        sizes = self.ends[numbers + 1] - starts
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
+        self.uses = np.bincount(numbers, minlength=len(self.numbers)) + np.pad(self.uses, (0, len(self.numbers) - len(self.uses)))
+        ids, upto = self._taken(numbers)
+        sizes = np.diff(upto)
         words = np.cumsum([len(words) for words in split])
         whole = set(np.searchsorted(words, np.flatnonzero(sizes == 0), side="right").tolist())
         whole.update(i for i, first in enumerate(firsts) if first[-1:].isspace())

@@ -90,6 +90,18 @@ def test_words_encode_as_in_whole_texts():
             assert encoder.tokenizer.encode(text, add_special_tokens=False).ids == ids.tolist()
 
 
+def test_forgetful_encoder_gives_the_same_ids(monkeypatch):
+    # Made-up words, some used all the time, some made of many tokens.
+    monkeypatch.setattr(token_files, "WORDS", 50)
+    rng = random.Random(9)
+    encoder = token_files.Encoder(TOKENIZER)
+    for _ in range(60):
+        texts = [" ".join(rng.choice(["common", "words", "é" * 40, f"w{rng.randrange(500)}"]) for _ in range(20)) for _ in range(3)]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert encoder.tokenizer.encode(text, add_special_tokens=False).ids == ids.tolist()
+    assert len(encoder.numbers) < 200 and "common" in encoder.numbers
+
+
 def test_packed_boundaries():
     rng = np.random.default_rng(5)
     for sizes in ([1], [0, 0, 3], rng.integers(0, 900, 3000), [5] * 2000, [100_000, 1]):
