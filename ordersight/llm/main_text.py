@@ -35,54 +35,116 @@ TOGETHER = 500  # pages of a host looked at together, about
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title|head)\b.*?(?:</\1\s*>|\Z)",
                  re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""")
-# Elements that never hold main text, inline elements that don't end a block, and elements without an end tag.
-SKIPPED = frozenset("nav header footer aside form button select dialog menu figure".split())
+# Elements that never hold main text, those that do so only outside an article, and inline elements, which don't end a block.
+SKIPPED = frozenset("nav footer aside form button select dialog menu".split())
+SKIPPED_OUTSIDE = frozenset("header figure".split())
 INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike
     strong sub sup time tt u var wbr img""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|
-    |complementary|consent|contentinfo|cookies?|disclaimer|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*
-    |related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I | re.X)
+# Elements whose end tag may be left out, with the tags that then end them; ends are sought no further than the last column.
+OPTIONAL_END = {
+    "p": ("""address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header
+             hr main menu nav ol p pre section table ul""", ""),
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option optgroup", "select"),
+    "td": ("td th tr tbody tfoot", "table"), "th": ("td th tr tbody tfoot", "table"), "tr": ("tr tbody tfoot", "table"),
+    "thead": ("tbody tfoot", "table"), "tbody": ("tbody tfoot", "table")}
+ENDED_BY: dict[str, list[str]] = {}
+for _name, (_starts, _) in OPTIONAL_END.items():
+    for _start in _starts.split():
+        ENDED_BY.setdefault(_start, []).append(_name)
+WITHIN = {name: frozenset(bounds.split()) for name, (_, bounds) in OPTIONAL_END.items()}
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names that mark boilerplate, alone or with more words after them: "menu" and "menu-item", but not "has-menu".
+MARKED = re.compile(r"""(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer
+    |footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*
+    |subscribe|widget)(?![a-z])""", re.I | re.X)
+
+
+def _is_marked(attributes: str) -> bool:
+    return any(MARKED.match(name) for value in NAMES.findall(attributes) for name in "".join(value).split())
 
 
 def blocks(html: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the blocks of text: the article's, or else all that markup leaves."""
+    """Whether the page marks its article, and the blocks of text: the article's, or else all that markup leaves.
+
+    An element that markup rules out counts nevertheless if all of the page's article lies in it.
+    """
     html = RAW.sub(" ", html or "")
-    found: list[tuple[bool, str]] = []
+    found: list[tuple[bool, frozenset, str]] = []   # in an article, elements around it that are ruled out, text
     text: list[str] = []
+    elements: list[tuple[str, bool]] = []           # open ones, and whether each is ruled out
+    around: frozenset = frozenset()                 # ruled-out elements that are open, by their depth and place
+    around_article: set = set()
+    outer: list[frozenset] = []                     # ``around`` outside each open element
     articles = at = 0
-    marked = False
-    skipping: list[str] = []   # open elements from the one that is skipped on, of its name
+    hidden = ""                                     # an inline element that is ruled out
+    hidden_depth = hidden_blocks = 0                # open elements of its name, and blocks within it
 
     def finish() -> None:
         block = " ".join(unescape("".join(text)).split())
         if block:
-            found.append((articles > 0, block))
+            found.append((articles > 0, around, block))
         text.clear()
 
+    def close(depth: int) -> None:
+        nonlocal around, articles
+        around = outer[depth]
+        articles -= sum(name in ("article", "main") for name, _ in elements[depth:])
+        del elements[depth:], outer[depth:]
+
+    def innermost(names, bounds=frozenset()) -> int | None:
+        for depth in range(len(elements) - 1, -1, -1):
+            if elements[depth][0] in names:
+                return depth
+            if elements[depth][0] in bounds:
+                return None
+        return None
+
     for tag in TAG.finditer(html):
-        if not skipping:
+        if not hidden:
             text.append(html[at:tag.start()])
         at = tag.end()
         closing, name = tag[1], tag[2].lower()
-        if skipping:
-            if name == skipping[0]:
-                skipping.pop() if closing else skipping.append(name)
+        if name in INLINE:
+            if name == hidden:
+                hidden_depth += -1 if closing else 1
+                hidden = hidden if hidden_depth else ""
+            elif not hidden and not closing and name not in EMPTY and tag[3] and _is_marked(tag[3]):
+                hidden, hidden_depth, hidden_blocks = name, 1, 0
             continue
-        if name in INLINE and not MARKED.search(tag[3]):
+        ended = [] if closing else [depth for each in ENDED_BY.get(name, ())
+                                    if (depth := innermost((each,), WITHIN[each])) is not None]
+        if hidden and not ended and (not closing or hidden_blocks):
+            hidden_blocks += 0 if name in EMPTY else -1 if closing else 1
             continue
+        hidden = ""   # it can't outlast the block around it
         finish()
+        if ended:
+            close(min(ended))
+        if name in EMPTY:
+            continue
+        if closing:
+            depth = innermost((name,))
+            if depth is not None:
+                close(depth)
+            continue
+        ruled_out = name not in ("html", "body") and (
+            name in SKIPPED or not articles and name in SKIPPED_OUTSIDE or bool(tag[3]) and _is_marked(tag[3]))
+        elements.append((name, ruled_out))
+        outer.append(around)
+        if ruled_out:
+            around |= {at}
         if name in ("article", "main"):
-            articles = max(0, articles - 1) if closing else articles + 1
-            marked = True
-        elif not closing and name not in EMPTY and name not in ("html", "body") and (
-                name in SKIPPED or tag[3] and MARKED.search(tag[3])):
-            skipping.append(name)
-    if not skipping:
+            articles += 1
+            around_article |= around
+    if not hidden:
         text.append(html[at:])
     finish()
-    own = [block for inside, block in found if inside]
-    return (True, own) if marked and own else (False, [block for _, block in found])
+    for spared in (set(), around_article):
+        own = [block for inside, ruling, block in found if inside and ruling <= spared]
+        if own:
+            return True, own
+    return False, [block for _, ruling, block in found if not ruling]
 
 
 @lru_cache(1 << 18)

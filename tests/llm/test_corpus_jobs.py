@@ -236,6 +236,30 @@ def test_main_text():
     assert main_text.unique_runs([["just five words in all"]]) == [["just five words in all"]]
 
 
+@pytest.mark.parametrize("page,expected", [
+    # An element around the article that is named after what else it holds, or ruled out itself.
+    ("""<div class="layout has-sidebar"><div class=sidebar>Ads</div><article><p>Text</p></article></div>""", ["Text"]),
+    ("""<div class="widget"><nav>Home</nav><article>Text<div class="share-box">Like</div></article></div>""", ["Text"]),
+    # Teasers in a ruled-out element don't count beside an article outside it.
+    ("""<article>Text</article><aside><article>Read more</article></aside>""", ["Text"]),
+    # End tags left out.
+    ("""<article><p class="notice">Old page<p>One<ul><li class="menu-item">Home<li>Two</ul>Three</article>""", ["One", "Two", "Three"]),
+    ("""<article><table><tr><td class=ad>Buy<td>1<tr><td>2</table><dl><dt class=ad>x<dd>y</dl></article>""", ["1", "2", "y"]),
+    ("""<article><ul><li>a<ul><li class=ad>b</ul>c<li>d</ul></article>""", ["a", "c", "d"]),
+    # Headings, tables and captions of the article itself.
+    ("""<header>Site</header><article><header><h1>Title</h1></header><figure><table><tr><td>7</table><figcaption>Seven</figcaption>
+        </figure></article><figure>Logo</figure>""", ["Title", "7", "Seven"]),
+    # An advert within a paragraph, closed or not.
+    ("""<article><p>One <span class="ad">buy <span>now</span></span>two<p>Three <i class=ad>buy</p><p>Four</article>""",
+     ["One two", "Three", "Four"]),
+    ("""<article>One <span class="ad"><div>buy</div> now<br></span>two<p>Three <i class=ad>buy<p>Four</article>""",
+     ["One two", "Three", "Four"]),
+    ("""</div></p><main>Text</div> goes on</main></article>after""", ["Text", "goes on"]),
+])
+def test_article_survives_markup(page, expected):
+    assert main_text.blocks(page) == (True, expected)
+
+
 def test_pages_without_marked_article(spark):
     rows = [(i, f"http://h.example/{i}", f"<p>Home sweet home</p><p>Story number {i}</p>") for i in range(3)]
     pages = spark.createDataFrame([*rows, (9, None, None)], "page_id long, url string, html string")
