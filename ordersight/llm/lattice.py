@@ -8,8 +8,8 @@ the discounts are what spelled words get. A document's probability is the
 product over its words and its end. Words never share a piece, so that is the
 sum over all segmentations of the whole text.
 
-Work is per distinct word, not per occurrence. The most frequent words, a fixed
-number, are scored once and sent to every task. The others travel to the bucket
+Work is per distinct word, not per occurrence. The most frequent words, up to a
+fixed number, are scored once and sent to every task. The others travel to the bucket
 of their hash, packed as arrays, where each distinct word is scored once, meets
 its training count, and returns one sum per document.
 
@@ -28,6 +28,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,10 @@ from tokenizers import Tokenizer
 from ordersight.llm import corpus
 from ordersight.llm.byte_pairs import read_ranks
 
-FREQUENT = 50_000   # words scored once for all tasks
-TOGETHER = 2_000    # documents whose words travel together
+FREQUENT = 50_000   # words scored once for all tasks, at most
+TOGETHER = 2_000    # documents whose words travel together, at most
+CHARACTERS = 2_000_000  # text of such documents, about
+BUCKET_WORDS = 50_000   # distinct words scored by one task at a time, about
 END = ""            # stands for the end of a document among the words
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LN10 = log(10)
@@ -119,6 +122,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def fit_pieces(counts: DataFrame, tokenizer_path: str, ranks_path: str) -> PieceModel:
     """Piece probabilities from the segmentation that the tokenizer gives every counted word."""
     def tally(batches):
+        # Spark runs a task per core already; the library's own threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
         used: Counter = Counter()
@@ -147,6 +152,32 @@ def fit_pieces(counts: DataFrame, tokenizer_path: str, ranks_path: str) -> Piece
     return PieceModel(pieces, log((kinds + 1) / inside), -log(begin), tokens, kinds)
 
 
+def _runs(texts: pa.Array):
+    """(first row, row after the last) of runs of up to TOGETHER rows and about CHARACTERS bytes of text."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo = 0
+    while lo < len(texts):
+        before = upto[lo - 1] if lo else 0
+        hi = min(lo + TOGETHER, max(lo + 1, int(np.searchsorted(upto, before + CHARACTERS))), len(texts))
+        yield lo, hi
+        lo = hi
+
+
+def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts: as many whole classes of similar counts as FREQUENT has room for.
+
+    The number of classes is small, so only they and the words that are wanted come to the driver.
+    """
+    level = F.floor(F.log("n") * 10)
+    room, lowest = FREQUENT, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["level"]
+    return [] if lowest is None else [(r.word.encode(), r.n) for r in counts.where(level >= lowest).collect()]
+
+
 def _pack(frequent, buckets: int):
     """mapInArrow function: documents to one row of sums over frequent words, and rows of packed rarer words."""
     names = ["batch", "bucket", "doc_ids", "sums", "words", "tokens"]
@@ -155,8 +186,8 @@ def _pack(frequent, buckets: int):
         number = count(TaskContext.get().partitionId() << 32)
         common = frequent.value
         for rows in batches:
-            for lo in range(0, rows.num_rows, TOGETHER):
-                part = rows.slice(lo, TOGETHER)
+            for lo, hi in _runs(rows.column("text")):
+                part = rows.slice(lo, hi - lo)
                 vocabulary: dict[bytes, int] = defaultdict(count().__next__)
                 ids = [np.fromiter(map(vocabulary.__getitem__, [*words_of(t.as_py()), b""]), np.int32)
                        for t in part.column("text")]
@@ -227,10 +258,8 @@ def likelihoods(docs: DataFrame, train: DataFrame, tokenizer_path: str, ranks_pa
     spark = docs.sparkSession
     counts = corpus.saved(word_counts(train))
     model = fit_pieces(counts, tokenizer_path, ranks_path)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {w: (float(np.log10(n + 1)), 1.0, float(model.log10(w, n)))
-                for w, n in ((r.word.encode(), r.n) for r in top)}
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frequent = {w: (float(np.log10(n + 1)), 1.0, float(model.log10(w, n))) for w, n in frequent_words(counts)}
+    buckets = 1 + model.kinds // BUCKET_WORDS
     packed = corpus.saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _pack(spark.sparkContext.broadcast(frequent), buckets),
         "batch long, bucket long, doc_ids array<long>, sums array<double>, words binary, tokens binary"))

@@ -211,6 +211,27 @@ def test_lattice_sums_all_segmentations(spark, odd, none):
     assert all(r.n_known == 0 for r in lattice.likelihoods(odd, none, TOKENIZER, RANKS).collect())
 
 
+def test_document_likelihoods_add_up_over_words(spark, monkeypatch):
+    # Made-up texts with words of very different frequency; few words a bucket, short runs, few frequent words.
+    monkeypatch.setattr(lattice, "BUCKET_WORDS", 40)
+    monkeypatch.setattr(lattice, "CHARACTERS", 300)
+    monkeypatch.setattr(lattice, "FREQUENT", 20)
+    rng = random.Random(12)
+    texts = {i: " ".join(f"w{int(rng.paretovariate(0.7)) % 900}" for _ in range(rng.randrange(40))) for i in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    train = docs.where("doc_id < 100")
+    counts = lattice.word_counts(train)
+    model, known = lattice.fit_pieces(counts, TOKENIZER, RANKS), {r.word.encode(): r.n for r in counts.collect()}
+    common = lattice.frequent_words(counts)
+    assert 0 < len(common) <= 20 and min(n for _, n in common) >= sorted(known.values())[-40]
+    for r in lattice.likelihoods(docs, train, TOKENIZER, RANKS).collect():
+        words = [*texts[r.doc_id].encode().split(), b""]
+        assert (r.n_tokens, r.n_known) == (len(words), sum(w in known for w in words))
+        assert r.score == pytest.approx(sum(model.log10(w, known.get(w, 0)) for w in words))
+        assert r.base_score == pytest.approx(sum(np.log10((known.get(w, 0) + 1) / (sum(known.values()) + len(known) + 1))
+                                                 for w in words))
+
+
 def test_embedding_links(spark):
     # Made-up vectors: copies, a near copy, a far one, another label, and rows that link with nothing.
     nan = float("nan")
