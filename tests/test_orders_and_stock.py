@@ -10,7 +10,7 @@ import pytest
 
 from fixtures import D, customer, header, line, product, sf_dir, tables
 from oracle import duck
-from ordersight.operators import baskets, fulfilment, lifetime, transfers
+from ordersight.operators import baskets, drivers, fulfilment, lifetime, transfers
 
 
 def test_pairs_of_small_and_large_orders(spark):
@@ -138,3 +138,26 @@ def test_merged_customers_hand_over_their_orders(spark, tmp_path):
     assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "merged_customers")).collect()} == {(3, 2), (5, 2)}
     moved = {r.order_id: r.customer_id for r in spark.read.parquet(str(tmp_path / "orders_crud")).collect()}
     assert moved == {1: 2, 2: 2, 3: 2, 4: None, 5: 99, 6: 7}
+
+
+def test_freight_is_spread_to_the_cent(spark):
+    # Made-up orders: thirds of a cent, only negative amounts, no freight, and lines or orders on their own.
+    headers = [header(1, "A", 1, None, freight=10.0), header(2, "A", 1, None, freight=0.05), header(3, "A", 1, None, freight=None),
+               header(4, "A", 1, None, freight=9.0), header(6, "A", 1, None, freight=1.0)]
+    lines = [line(1, 1, 5.0, 1), line(1, 2, 5.0, 1), line(1, 3, 5.0, 1), line(1, 4, 5.0, -1), line(2, 8, 1.0, -1), line(2, 9, 0.0, 1),
+             line(3, 1, 5.0, 1), line(5, 1, 5.0, 1), line(6, 1, 1.0, 1), line(6, 2, 2.0, 1)]
+    got = {(r.order_id, r.product_id): r.freight for r in fulfilment.freight_per_order_line(
+        tables(spark, order_headers=headers + headers[:1], order_details=lines + lines[:2])).collect()}
+    assert got == {k: Decimal(v) for k, v in {
+        (1, 1): "3.34", (1, 2): "3.33", (1, 3): "3.33", (1, 4): "0", (2, 8): "0.03", (2, 9): "0.02", (3, 1): "0",
+        (6, 1): "0.33", (6, 2): "0.67"}.items()}
+
+
+def test_revenue_change_is_explained(spark):
+    # Made-up sales: product 1 sells half as much at a higher price, 2 is dropped, 3 is new; nothing sells in 2022.
+    headers = [header(y, "A", 1, D(y, 5, 1)) for y in (2020, 2021, 2023)]
+    lines = [line(2020, 1, 10.0, 10), line(2020, 2, 1.0, 7), line(2021, 1, 12.0, 5), line(2021, 3, 2.0, 4), line(2023, 1, 1.0, 1)]
+    shop = tables(spark, order_headers=headers, order_details=lines, categories=[(7, "tools", None)],
+                  products=[product(i, "p", 7, 1.0) for i in (1, 2, 3)])
+    row, = drivers.revenue_change_drivers(shop).collect()
+    assert tuple(row) == (7, "tools", 2021, 107, 68, -50, 10, 8, -7)
