@@ -10,7 +10,7 @@ import pytest
 
 from fixtures import D, customer, header, line, product, sf_dir, tables
 from oracle import duck
-from ordersight.operators import baskets, drivers, fulfilment, lifetime, transfers
+from ordersight.operators import baskets, drivers, fulfilment, invoices, lifetime, transfers
 
 
 def test_pairs_of_small_and_large_orders(spark):
@@ -161,3 +161,31 @@ def test_revenue_change_is_explained(spark):
                   products=[product(i, "p", 7, 1.0) for i in (1, 2, 3)])
     row, = drivers.revenue_change_drivers(shop).collect()
     assert tuple(row) == (7, "tools", 2021, 107, 68, -50, 10, 8, -7)
+
+
+def test_invoices_hold_everything_of_an_order(spark, tmp_path):
+    # Made-up orders: copies, an unknown product, no lines, nobody billed, and a line without an order.
+    headers = [header(1, "A ", 1, D(2024, 1, 2), freight=1.5), header(2, "Z", 1, None, freight=None)]
+    lines = [line(1, 9, 2.0, 1), line(1, 3, 1.25, 3, 0.5), line(7, 3, 1.0, 1)]
+    shop = tables(spark, order_headers=headers + headers, order_details=lines + lines, customers=[customer("A", "Ay \"&\nCo")],
+                  products=[product(3, "nut", 1, 1.0)])
+    first, second = sorted(invoices.order_invoices(shop, None, str(tmp_path)).collect())
+    assert tuple(first) == (1, D(2024, 1, 2), 'Ay "&\nCo', [(3, "nut", 3, Decimal("1.25"), Decimal("0.50"), Decimal("1.8750")),
+                                                          (9, None, 1, Decimal("2.00"), 0, Decimal("2.0000"))],
+                            Decimal("3.88"), Decimal("1.50"), Decimal("5.38"))
+    assert tuple(second) == (2, None, None, [], 0, 0, 0)
+    assert sum(len(part.read_text().splitlines()) for part in (tmp_path / "invoices").glob("part-*")) == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_invoices_of_whole_tables_add_up(spark, scale):
+    folder = sf_dir(scale)
+    got = invoices.order_invoices(spark, folder)
+    con = duck(folder)
+    total, lines, orders = con.execute("""
+        WITH l AS (SELECT DISTINCT * FROM order_details WHERE order_id IN (SELECT order_id FROM order_headers)),
+        t AS (SELECT round(sum(CAST(unit_price AS DECIMAL(12,2)) * quantity * (1 - CAST(discount AS DECIMAL(4,2)))), 2) AS s,
+                     count(*) AS n FROM l GROUP BY order_id)
+        SELECT sum(s), sum(n), (SELECT count(DISTINCT order_id) FROM order_headers) FROM t""").fetchone()
+    assert tuple(got.selectExpr("sum(goods_total)", "sum(size(lines))", "count(*)").first()) == (total, lines, orders)
+    assert got.where("amount_due != goods_total + freight OR lines != array_sort(lines)").isEmpty()
