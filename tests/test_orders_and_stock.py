@@ -10,7 +10,7 @@ import pytest
 
 from fixtures import D, customer, header, line, product, sf_dir, tables
 from oracle import duck
-from ordersight.operators import baskets, drivers, fulfilment, invoices, lifetime, transfers
+from ordersight.operators import baskets, drivers, fulfilment, invoices, lifetime, recommendations, transfers
 
 
 def test_pairs_of_small_and_large_orders(spark):
@@ -189,3 +189,31 @@ def test_invoices_of_whole_tables_add_up(spark, scale):
         SELECT sum(s), sum(n), (SELECT count(DISTINCT order_id) FROM order_headers) FROM t""").fetchone()
     assert tuple(got.selectExpr("sum(goods_total)", "sum(size(lines))", "count(*)").first()) == (total, lines, orders)
     assert got.where("amount_due != goods_total + freight OR lines != array_sort(lines)").isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_recommendations(spark, tmp_path, scale):
+    folder = sf_dir(scale)
+    got = recommendations.recommend_products(spark, folder, str(tmp_path))
+    assert got.columns == ["customer_id", "rank", "product_id", "bought_later"]
+    con = duck(folder)
+    bought = con.execute("""SELECT DISTINCT rtrim(customer_id), product_id, year(order_date) = 2024 FROM order_headers
+                            JOIN order_details USING (order_id) WHERE order_date IS NOT NULL""").fetchall()
+    before, later = ({(c, p) for c, p, latest in bought if latest == when} for when in (False, True))
+    demand = con.execute("""
+        SELECT p.product_id FROM products p LEFT JOIN (
+            SELECT l.product_id, count(*) AS n FROM (SELECT DISTINCT * FROM order_details) l
+            JOIN (SELECT DISTINCT * FROM order_headers) o USING (order_id) WHERE year(order_date) < 2024 GROUP BY ALL) d
+        USING (product_id) WHERE discontinued = 0 ORDER BY n DESC NULLS LAST, p.product_id""").fetchall()
+    per_customer, plain_hits = defaultdict(dict), 0
+    for c, rank, p, flag in got.collect():
+        assert (c, p) not in before and flag == ((c, p) in later) and rank not in per_customer[c]
+        per_customer[c][rank] = p
+    for c, in con.execute("SELECT customer_id FROM customers").fetchall():
+        best = [p for p, in demand if (c, p) not in before][:10]
+        plain_hits += sum((c, p) in later for p in best)
+        assert sorted(per_customer[c]) == list(range(1, len(best) + 1)) and len(set(per_customer[c].values())) == len(best)
+        assert set(per_customer[c].values()) <= {p for p, in demand}
+    report = spark.read.parquet(str(tmp_path / "hits")).first()
+    assert report.hits_of_most_ordered == plain_hits and report.hits == got.where("bought_later").count()
+    assert report.hits >= 0.95 * plain_hits
