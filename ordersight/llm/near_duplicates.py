@@ -1,9 +1,16 @@
-"""Near-duplicate texts: MinHash bands propose, exact Jaccard similarity decides.
+"""Near-duplicate texts: a MinHash forest proposes, exact Jaccard similarity decides.
 
 A text is the set of its runs of five words (shorter texts: one run of all
-their words). Each text has several MinHash signatures; texts that share a
-prefix of one meet. All prefixes have one length, the longest at which texts at
-the threshold meet by some signature with the target probability. Meetings only build groups worth a look: within a group every pair
+their words). Each text has a MinHash signature in every tree of a forest, and
+texts that share a prefix of one meet. Prefixes start at the longest length at
+which texts at the threshold still meet in some tree with the least recall
+accepted. They are shortened to the length for the full target recall wherever
+few texts share the shorter prefix, which is nearly everywhere. So a footer that
+many pages share brings few of them together.
+
+Texts that meet are tied only if their signatures as a whole agree well enough.
+Each node of a tree is covered by a few of its texts, and the others are compared
+with those alone. Ties only build groups worth a look: within a group every pair
 is compared exactly, by products of incidence matrices, in blocks of bounded
 size, so a group may hold any share of the corpus and no pair is ever written.
 
@@ -24,6 +31,9 @@ from ordersight.llm.components import components
 WORDS = 5
 TREES = 20
 LONGEST = 12          # MinHash values in a whole signature
+CROWD = 2000          # texts that may share a short prefix before a longer one is asked for
+NODE = 50_000         # texts of one node of a tree in one task, about
+COVERED = 0.8         # share of equal signature values from which one text stands for another
 BLOCK_TEXTS = 400     # texts, and word runs, on each side of a block of comparisons
 BLOCK_RUNS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -75,28 +85,111 @@ def word_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return _mix(runs[kept]), doc[kept]
 
 
-def tree_keys(texts: pa.Array, length: int) -> pa.Array:
-    """Per text, the key of its signature's prefix in each tree, and how many word runs it has (none: no keys)."""
-    keys, sizes = [], []
+def signatures(texts: pa.Array, short: int, long: int) -> pa.Array:
+    """Per text, the keys of its short and long prefix in each tree, one byte of every MinHash value, and
+    how many word runs it has (none: no keys)."""
+    keys, values, sizes = [], [], []
     for lo, hi, data, bounds in corpus.text_chunks(texts, 1_000_000):
         runs, doc = word_runs(data, bounds)
         size = np.bincount(doc, minlength=hi - lo)
         firsts = (np.cumsum(size) - size)[size > 0]
-        out = np.zeros((hi - lo, TREES), np.uint64)
+        key = np.zeros((2, len(firsts), TREES), np.uint64)
+        value = np.zeros((len(firsts), TREES * long), np.uint8)
         if len(runs):
             for tree in range(TREES):
-                key = np.full(len(firsts), tree, np.uint64)
-                for a, b in _HASHES[tree * LONGEST:tree * LONGEST + length]:
+                key[:, :, tree] = tree
+                for k in range(long):
+                    a, b = _HASHES[tree * LONGEST + k]
                     lowest = np.minimum.reduceat((runs * a + b) >> np.uint64(32), firsts)
-                    key = _mix((key + lowest) * _BASE)
-                out[size > 0, tree] = key
-        keys.append(out)
+                    value[:, tree * long + k] = lowest
+                    for n, length in enumerate((short, long)):
+                        if k < length:
+                            key[n, :, tree] = _mix((key[n, :, tree] + lowest) * _BASE)
+        keys.append(key)
+        values += [v.tobytes() for v in value]
         sizes.append(size)
     size = np.concatenate([np.zeros(0, np.int64), *sizes])
-    ends = np.concatenate([[0], np.cumsum(np.where(size > 0, TREES, 0))]).astype(np.int32)
-    flat = np.concatenate([np.zeros((0, TREES), np.uint64), *keys])[size > 0].ravel().view(np.int64)
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                                       pa.array(size, pa.int64())], ["keys", "runs"])
+    ends = pa.array(np.concatenate([[0], np.cumsum(np.where(size > 0, TREES, 0))]).astype(np.int32))
+    flat = np.concatenate([np.zeros((2, 0, TREES), np.uint64), *keys], axis=1).reshape(2, -1).view(np.int64)
+    place = np.where(size > 0, np.cumsum(size > 0) - 1, -1)
+    return pa.StructArray.from_arrays(
+        [*(pa.ListArray.from_arrays(ends, pa.array(f)) for f in flat),
+         pa.array(values, pa.binary()).take(pa.array(place, mask=place < 0)), pa.array(size, pa.int64())],
+        ["short", "long", "signature", "runs"])
+
+
+def cover(node: np.ndarray, values: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ties between the texts of each node, as (text, text that covers it), and which texts cover others.
+
+    ``node`` is sorted. The first text of a node that none covers yet covers all
+    that are about as similar to it as the threshold. It is tied to every text
+    that could be that similar to one of them: if x and y differ by at most d, and y
+    and its cover too, then x and the cover differ by at most 2d.
+    """
+    width = values.shape[1]
+    tied = (1 - 2 * (1 - threshold)) * width - 4 * np.sqrt(width / 4)  # four standard deviations of leeway
+    covered, covers = np.zeros(len(node), bool), np.zeros(len(node), bool)
+    rows, ones, others = np.arange(len(node)), [], []
+    while len(rows):
+        # Rows of nodes that still have a text without a cover.
+        group = np.cumsum(np.concatenate([[True], node[rows][1:] != node[rows][:-1]])) - 1
+        free = np.flatnonzero(~covered[rows])
+        open_groups, first = np.unique(group[free], return_index=True)
+        head = np.full(group[-1] + 1, -1)
+        head[open_groups] = rows[free[first]]
+        head = head[group]
+        rows, head = rows[head >= 0], head[head >= 0]
+        if not len(rows):
+            break
+        covers[head] = True
+        equal = np.concatenate([np.count_nonzero(values[rows[k:k + 20_000]] == values[head[k:k + 20_000]], axis=1)
+                                for k in range(0, len(rows), 20_000)])
+        near = (equal >= tied) & (rows != head)
+        ones.append(rows[near])
+        others.append(head[near])
+        covered[rows[(equal >= max(COVERED, threshold) * width) | (rows == head)]] = True
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *ones]), np.concatenate([none, *others]), covers
+
+
+def _ties(threshold: float):
+    """mapInArrow function over rows sorted by node: ties between texts. Only the covers of a node outlive a batch."""
+    def ties(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            table = table.combine_chunks()
+            if not table.num_rows:
+                continue
+            node = table.column("node").to_numpy()
+            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
+            one, other, covers = cover(node, values, threshold)
+            held = table.take(pa.array(np.flatnonzero(covers & (node == node[-1]))))
+            digest = table.column("digest").combine_chunks()
+            yield from pa.table({"digest": digest.take(pa.array(one)), "cover": digest.take(pa.array(other))}).to_batches()
+
+    return ties
+
+
+def families(texts: DataFrame, threshold: float) -> DataFrame:
+    """(digest, family) of the texts that may be near duplicates of another, by the forest.
+
+    ``texts`` holds the digest and signatures of each different text. A node with
+    more texts than one task should take is dealt out anew in every tree, so its texts
+    are tied through other trees.
+    """
+    met = texts.select("digest", F.inline(F.arrays_zip("short", "long")))
+    sizes = met.groupBy("short").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = met.join(sizes, "short")
+    crowded = shared.where(F.col("n") > CROWD).select("digest", "long")
+    deep = crowded.groupBy("long").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    deal = F.pmod(F.xxhash64("digest", "long"), F.ceil(F.col("n") / NODE))
+    nodes = (shared.where(F.col("n") <= CROWD).select("digest", F.col("short").alias("node"))
+             .unionAll(crowded.join(deep, "long").select("digest", F.xxhash64("long", deal).alias("node"))))
+    ties = (nodes.join(texts.select("digest", "signature"), "digest").repartition("node").sortWithinPartitions("node")
+            .select("node", "digest", "signature").mapInArrow(_ties(threshold), "digest binary, cover binary"))
+    return components(ties, "digest", "cover").select(F.col("node").alias("digest"), F.col("root").alias("family"))
 
 
 def compare(texts: list[str], side: np.ndarray, copies: np.ndarray, same: bool,
@@ -179,30 +272,29 @@ def _compare_blocks(threshold: float):
     return blocks
 
 
-def text_groups(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+def text_groups(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
+                least_recall: float = 0.99) -> DataFrame:
     """One row per different text: digest, kept_id (the smallest id of its group), kept_digest
-    (the text that stands for the group: the one with that id) and n_links (documents it links with)."""
-    length = prefix_length(threshold, recall)
+    (the text that stands for the group: the one with that id) and n_links (documents it links with).
+
+    Texts at the threshold are found with probability ``recall``, and with ``least_recall`` if more than
+    ``CROWD`` texts share their prefixes in every tree."""
+    short, long = prefix_length(threshold, recall), prefix_length(threshold, least_recall)
 
-    @F.arrow_udf("struct<keys: array<bigint>, runs: bigint>")
-    def keys(texts: pa.Array) -> pa.Array:
-        return tree_keys(texts, length)
+    @F.arrow_udf("struct<short: array<bigint>, long: array<bigint>, signature: binary, runs: bigint>")
+    def signed(texts: pa.Array) -> pa.Array:
+        return signatures(texts, short, long)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     digest = F.unhex(F.md5("text"))
     texts = corpus.saved(
-        rows.select("id", digest.alias("digest"), keys("text").alias("f")).groupBy("digest")
+        rows.select("id", digest.alias("digest"), signed("text").alias("f")).groupBy("digest")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("f").alias("f"))
-        .select("digest", "id", "copies", "f.keys", "f.runs"))
-    met = texts.select("digest", F.explode("keys").alias("key"))
-    leaders = met.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("last")).where(
-        "leader != last")
-    families = corpus.saved(components(met.join(leaders.select("key", "leader"), "key").where("digest != leader"),
-                                       "leader", "digest")
-                            .select(F.col("node").alias("digest"), F.col("root").alias("family")))
-    sizes = (families.join(texts, "digest").groupBy("family")
+        .select("digest", "id", "copies", "f.*"))
+    related = corpus.saved(families(texts, threshold))
+    sizes = (related.join(texts, "digest").groupBy("family")
              .agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("runs") / BLOCK_RUNS)).alias("parts")))
-    members = (families.join(sizes, "family").join(texts.select("digest", "id", "copies"), "digest")
+    members = (related.join(sizes, "family").join(texts.select("digest", "id", "copies"), "digest")
                .withColumn("part", F.pmod(F.xxhash64("digest"), "parts")))
     wanted = (rows.withColumn("digest", digest).join(members, "digest")
               .where(rows["id"].eqNullSafe(members["id"])).drop("id").dropDuplicates(["digest"]))

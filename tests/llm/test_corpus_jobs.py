@@ -132,6 +132,38 @@ def test_near_duplicates_equal_brute_force(spark, odd, none):
     assert Counter(r.doc_id for r in left.collect()) == Counter([1, 2, 3, 4, None, 5, 6, 7, 8])
 
 
+def test_shared_footers_bring_few_texts_together(spark, monkeypatch):
+    # Made-up pages: 80 words of their own, then a footer of 50 that all share; every 40th page has a near copy.
+    rng = random.Random(3)
+    footer = " ".join(f"footer{k}" for k in range(50))
+    texts = [" ".join(str(rng.randrange(10 ** 9)) for _ in range(80)) + " " + footer for _ in range(3000)]
+    near = {k: texts[k].replace("footer49", f"changed{k}") for k in range(0, 3000, 40)}
+    rows = list(enumerate(texts)) + [(10_000 + k, t) for k, t in near.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    compared = []
+    families = near_duplicates.families
+    monkeypatch.setattr(near_duplicates, "families", lambda *a: compared.append(families(*a)) or compared[0])
+    for crowd, node in ((2000, 50_000), (3, 2)):
+        monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+        monkeypatch.setattr(near_duplicates, "NODE", node)
+        compared.clear()
+        got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+        assert got == {i: (i % 10_000, int(i % 10_000 in near)) for i, _ in rows}
+        assert compared[0].groupBy("family").count().agg(F.max("count")).first()[0] <= 8
+
+
+def test_covers_tie_all_similar_texts():
+    rng = np.random.default_rng(5)
+    centres = rng.integers(0, 256, (6, 140), dtype=np.uint8)
+    values = centres[np.arange(300) % 6]
+    values = np.where(rng.random(values.shape) < 0.08, rng.integers(0, 256, values.shape, dtype=np.uint8), values)
+    node = np.repeat([1, 2], 150)
+    one, other, covers = near_duplicates.cover(node, values, 0.8)
+    assert (node[one] == node[other]).all() and (one % 6 == other % 6).all()
+    assert covers.sum() < 40 and set(one) | set(np.flatnonzero(covers)) == set(range(300))
+    assert near_duplicates.cover(node[:0], values[:0], 0.8)[0].size == 0
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components(links, "a", "b").collect()}
