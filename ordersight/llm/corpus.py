@@ -19,6 +19,14 @@ def id_remainder(column: str | Column, divisor: int) -> Column:
     return F.crc32(F.col(column).cast("string") if isinstance(column, str) else column.cast("string")) % divisor
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, so that lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)

@@ -6,15 +6,15 @@ piece more than the budget, at least one piece of it must survive unchanged, so
 an Aho-Corasick automaton of all pieces finds every place worth a look in one
 pass over a text; Myers' bit-parallel distance then decides.
 
-Items are compared in blocks of bounded total length, so a benchmark of any
-size works with the same memory. Null, empty and blank texts and items match
-nothing. An item with a null id is reported as such.
+Items are compared in blocks of bounded total length. A benchmark longer than one
+block is compared block by block: each is released before the next is read, so a
+benchmark of any size works with the same memory. Null, empty and blank texts and
+items match nothing. An item with a null id is reported as such. Repeated items
+count once, and repeated documents all get their matches.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -137,17 +137,35 @@ def _finder(matcher):
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, rate: float = EDITS_PER_CHARACTER, text: str = "text",
                  out: str = "matches") -> DataFrame:
-    """``docs`` with the benchmark items that the whole ``text`` holds in ``out``; other columns pass through."""
+    """``docs`` with the benchmark items that the whole ``text`` holds in ``out``; other columns pass through.
+
+    A column that is already called ``out`` is replaced.
+    """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.trim("text") != "").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK + 1
-    block_of = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    columns = []
+
+    def matcher(block: int):
+        held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        return spark.sparkContext.broadcast(Matcher([tuple(r) for r in held], rate))
+
+    if blocks == 1:
+        return docs.withColumn(out, _finder(matcher(0))(F.col(text)))
+    digest = corpus.free_name(docs, "_digest")
+    keyed = docs.withColumn(digest, F.sha2(F.col(text), 256))
+    found = None
     for block in range(blocks):
-        held = [tuple(r) for r in items.where(block_of == block).collect()]
-        columns.append(_finder(spark.sparkContext.broadcast(Matcher(held, rate)))(F.col(text)))
-    return docs.withColumn(out, reduce(F.concat, columns))
+        held = matcher(block)
+        part = corpus.saved(keyed.select(digest, _finder(held)(F.col(text)).alias("m")).where(F.size("m") > 0)
+                            .dropDuplicates([digest]))
+        held.destroy()
+        found = part if found is None else found.unionAll(part)
+    matches = corpus.free_name(keyed, "_matches")
+    found = found.groupBy(digest).agg(F.flatten(F.collect_list("m")).alias(matches))
+    return (keyed.join(found, digest, "left")
+            .withColumn(out, F.coalesce(matches, F.array().cast(MATCHES)))
+            .select(*docs.columns, *([] if out in docs.columns else [out])))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -331,12 +331,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, recall: float
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id; blank texts stay."""
     groups = corpus.saved(text_groups(docs, threshold, recall))
+    digest, kept_id, blank = (corpus.free_name(docs, n) for n in ("_digest", "_kept_id", "_blank"))
     kept = groups.where(F.col("blank") | (F.col("digest") == F.col("kept_digest"))).select(
-        F.col("digest").alias("_digest"), F.col("kept_id").alias("_kept_id"), F.col("blank").alias("_blank"))
-    chosen = (docs.withColumn("_digest", F.unhex(F.md5(F.coalesce("text", F.lit(""))))).join(kept, "_digest")
-              .where(F.col("_blank") | F.col("doc_id").eqNullSafe(F.col("_kept_id"))))
-    copies = chosen.where(~F.col("_blank")).dropDuplicates(["_digest"])
-    return copies.unionByName(chosen.where("_blank")).select(*docs.columns)
+        F.col("digest").alias(digest), F.col("kept_id").alias(kept_id), F.col("blank").alias(blank))
+    chosen = (docs.withColumn(digest, F.unhex(F.md5(F.coalesce("text", F.lit(""))))).join(kept, digest)
+              .where(F.col(blank) | F.col("doc_id").eqNullSafe(F.col(kept_id))))
+    copies = chosen.where(~F.col(blank)).dropDuplicates([digest])
+    return copies.unionByName(chosen.where(F.col(blank))).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from fixtures import sf_dir
 from ordersight.llm import (byte_pairs, decontamination, embedding_links, lattice, main_text, near_duplicates, quality,
                             quotes, token_files, toxicity)
 from ordersight.llm.components import components
+from ordersight.llm.decontamination import normal
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -179,6 +180,41 @@ def edits(pattern, text):
     return min(row)
 
 
+def test_matches_equal_a_plain_search(spark, monkeypatch):
+    # Made-up texts over few letters; some hold an item with a few characters changed.
+    rng = random.Random(11)
+    items = [(k, "".join(rng.choice("abcdef ") for _ in range(rng.randint(20, 90))).strip() or "a") for k in range(12)]
+    texts = []
+    for k in range(120):
+        passage = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 6)):
+            passage[rng.randrange(len(passage))] = rng.choice("abcxyz")
+        texts.append((k % 100, "".join(rng.choice("uvw ") for _ in range(30)) + "".join(passage) + "uu"))
+
+    def best(item, text):
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            above, row = row, [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (a != b)))
+        return min(row)
+
+    plain = [(i, normal(t)) for i, t in items]
+    want = Counter()
+    for i, text in texts:
+        held = [(k, best(t, normal(text))) for k, t in plain]
+        want[i, text, tuple((k, d) for k, d in held if d <= int(0.05 * len(plain[k][1])))] += 1
+    assert len(want) > 50
+    docs = spark.createDataFrame(texts + [(None, None)], "doc_id long, text string").withColumn("_digest", F.lit("d"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block in (2_000_000, 300):
+        monkeypatch.setattr(decontamination, "BLOCK", block)
+        found = decontamination.with_matches(docs, benchmark)
+        assert found.columns == ["doc_id", "text", "_digest", "matches"]
+        assert Counter((r.doc_id, r.text, tuple(sorted((m.item_id, m.distance) for m in r.matches)))
+                       for r in found.collect()) == want + Counter([(None, None, ())])
+
+
 def test_edit_distance_and_matches(spark, odd, none):
     rng = random.Random(2)
     for _ in range(300):
