@@ -119,12 +119,13 @@ def signatures(texts: pa.Array, short: int, long: int) -> pa.Array:
 
 
 def cover(node: np.ndarray, values: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ties between the texts of each node, as (text, text that covers it), and which texts cover others.
+    """Texts of a node that hang together, as (text, first text of its group), and which texts cover others.
 
     ``node`` is sorted. The first text of a node that none covers yet covers all
     that are about as similar to it as the threshold. It is tied to every text
     that could be that similar to one of them: if x and y differ by at most d, and y
-    and its cover too, then x and the cover differ by at most 2d.
+    and its cover too, then x and the cover differ by at most 2d. However many texts
+    are tied, each is returned at most once.
     """
     width = values.shape[1]
     tied = (1 - 2 * (1 - threshold)) * width - 4 * np.sqrt(width / 4)  # four standard deviations of leeway
@@ -148,8 +149,16 @@ def cover(node: np.ndarray, values: np.ndarray, threshold: float) -> tuple[np.nd
         ones.append(rows[near])
         others.append(head[near])
         covered[rows[(equal >= max(COVERED, threshold) * width) | (rows == head)]] = True
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *ones]), np.concatenate([none, *others]), covers
+    one, other = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (ones, others))
+    group, before = np.arange(len(node)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        lower = np.minimum(group[one], group[other])
+        np.minimum.at(group, one, lower)
+        np.minimum.at(group, other, lower)
+        group = group[group]
+    tied_rows = np.flatnonzero(group != np.arange(len(node)))
+    return tied_rows, group[tied_rows], covers
 
 
 def _ties(threshold: float):
@@ -167,7 +176,7 @@ def _ties(threshold: float):
             one, other, covers = cover(node, values, threshold)
             held = table.take(pa.array(np.flatnonzero(covers & (node == node[-1]))))
             digest = table.column("digest").combine_chunks()
-            yield from pa.table({"digest": digest.take(pa.array(one)), "cover": digest.take(pa.array(other))}).to_batches()
+            yield from pa.table({"digest": digest.take(pa.array(one)), "first": digest.take(pa.array(other))}).to_batches()
 
     return ties
 
@@ -187,9 +196,9 @@ def families(texts: DataFrame, threshold: float) -> DataFrame:
     deal = F.pmod(F.xxhash64("digest", "long"), F.ceil(F.col("n") / NODE))
     nodes = (shared.where(F.col("n") <= CROWD).select("digest", F.col("short").alias("node"))
              .unionAll(crowded.join(deep, "long").select("digest", F.xxhash64("long", deal).alias("node"))))
-    ties = (nodes.join(texts.select("digest", "signature"), "digest").repartition("node").sortWithinPartitions("node")
-            .select("node", "digest", "signature").mapInArrow(_ties(threshold), "digest binary, cover binary"))
-    return components(ties, "digest", "cover").select(F.col("node").alias("digest"), F.col("root").alias("family"))
+    ties = (nodes.join(texts.select("digest", "signature"), "digest").repartition("node")
+            .sortWithinPartitions("node", "digest").select("node", "digest", "signature").mapInArrow(_ties(threshold), "digest binary, first binary"))
+    return components(ties, "digest", "first").select(F.col("node").alias("digest"), F.col("root").alias("family"))
 
 
 def compare(texts: list[str], side: np.ndarray, copies: np.ndarray, same: bool,
