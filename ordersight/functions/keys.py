@@ -10,11 +10,22 @@ partition. Only one count per partition travels to the driver's plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersight.session import checkpoint_root
 
+ROWS_PER_TASK = 100_000  # rows that one task numbers or sums, once all cores have work
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` rows: one per core, and more as the rows grow.
+
+    A job with many passes over small tables would otherwise spend its time on
+    starting ``spark.sql.shuffle.partitions`` nearly empty tasks in each.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
 
 def number_rows(df: DataFrame, order_cols: list[str | Column], start_after: Column | int = 0,
                 out_col: str = "seq", partitions: int | None = None) -> DataFrame:
@@ -48,7 +59,7 @@ def number_rows(df: DataFrame, order_cols: list[str | Column], start_after: Colu
 
 
 def neighbour_value(df: DataFrame, order_cols: list[str | Column], value_col: str, out_col: str,
-                    offset: int = 1, partition_cols: tuple[str, ...] = ()) -> DataFrame:
+                    offset: int = 1, partition_cols: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the row ``offset`` places later in the
     total order ``order_cols`` (earlier for a negative offset), among rows with
     equal ``partition_cols``; null where there is none.
@@ -58,7 +69,7 @@ def neighbour_value(df: DataFrame, order_cols: list[str | Column], value_col: st
     full sort key (so one huge group spreads over many tasks), and each row
     meets its neighbour through an equi-join on the unique position.
     """
-    numbered = number_rows(df, [*partition_cols, *order_cols], out_col="_pos")
+    numbered = number_rows(df, [*partition_cols, *order_cols], out_col="_pos", partitions=partitions)
     other = numbered.select((F.col("_pos") - offset).alias("_npos"), F.col(value_col).alias(out_col),
                             *[F.col(c).alias(f"_n_{c}") for c in partition_cols])
     cond = numbered["_pos"] == other["_npos"]

@@ -38,7 +38,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.functions.keys import neighbour_value, number_rows, prefix_sum
+from ordersight.functions.keys import neighbour_value, number_rows, prefix_sum, tasks_for
 from ordersight.plans.writes import write_table
 from ordersight.session import checkpoint_root, scratch_dir
 from ordersight.sources.tables import as_tables
@@ -313,6 +313,7 @@ class ReplayResult:
     all_orders: DataFrame  # register columns and seq (0 if stored before) of every order there ever was
     logged: DataFrame  # the requests with their seq
     largest_ids: tuple[int, int]  # customer and order id after which new ones continued
+    tasks: int  # tasks that shared each pass over the customers and requests
 
     @property
     def rejected(self) -> DataFrame:
@@ -335,7 +336,7 @@ class ReplayResult:
                              .select("request_id", "op", "reason"), largest)
 
 
-def _lifetimes(initial: DataFrame, creates: DataFrame, deletes: DataFrame, start_id) -> DataFrame:
+def _lifetimes(initial: DataFrame, creates: DataFrame, deletes: DataFrame, start_id, tasks: int) -> DataFrame:
     """customer_id, birth seq, first email, name, created_at, death seq (null if alive).
 
     Successful creations get ids in seq order after ``start_id``; the first
@@ -343,7 +344,7 @@ def _lifetimes(initial: DataFrame, creates: DataFrame, deletes: DataFrame, start
     """
     ok = creates.where(F.col("ok"))
     born = number_rows(ok.select("seq", "name", "email", "requested_at"), ["seq"], start_id,
-                       out_col="customer_id")
+                       out_col="customer_id", partitions=tasks)
     people = (initial.select("customer_id", F.lit(0).cast("long").alias("birth"), "email", "name",
                              "created_at")
               .unionByName(born.select("customer_id", F.col("seq").alias("birth"), "email", "name",
@@ -355,20 +356,20 @@ def _lifetimes(initial: DataFrame, creates: DataFrame, deletes: DataFrame, start
     return people.join(deaths, "customer_id", "left")
 
 
-def _email_intervals(people: DataFrame, set_emails: DataFrame) -> DataFrame:
+def _email_intervals(people: DataFrame, set_emails: DataFrame, tasks: int) -> DataFrame:
     """email, holder, [start, end) in seq units, for every held non-null email."""
     firsts = people.select("customer_id", F.col("birth").alias("start"), "email", "death")
     changes = (set_emails.where(F.col("ok"))
                .select("customer_id", F.col("seq").alias("start"), "email")
                .join(people.select("customer_id", "death"), "customer_id"))
     events = neighbour_value(firsts.unionByName(changes), ["start"], "start", "_next",
-                             partition_cols=("customer_id",))
+                             partition_cols=("customer_id",), partitions=tasks)
     return (events.withColumn("end", F.coalesce(F.col("_next"), F.col("death"), F.lit(INFINITY)))
             .where(F.col("email").isNotNull())
             .select("email", F.col("customer_id").alias("holder"), "start", "end"))
 
 
-def _clashes(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+def _clashes(probes: DataFrame, intervals: DataFrame, tasks: int | None = None) -> DataFrame:
     """request_ids of probes (email, seq, self) whose email is held by someone else at seq.
 
     A sweep rather than a range join. Per email, interval starts (+1), interval
@@ -388,7 +389,7 @@ def _clashes(probes: DataFrame, intervals: DataFrame) -> DataFrame:
                                        F.lit(-1).alias("_w"), no_request))
               .unionByName(probes.select("email", F.col("self").alias("holder"), F.col("seq").alias("pos"),
                                          F.lit(1).alias("_rank"), F.lit(0).alias("_w"), "request_id")))
-    swept = prefix_sum(events, ["email"], ["pos", "_rank"], "_w", "_any", also={"_own": ["holder"]})
+    swept = prefix_sum(events, ["email"], ["pos", "_rank"], "_w", "_any", partitions=tasks, also={"_own": ["holder"]})
     return (swept.where((F.col("_rank") == 1) & (F.col("_any") - F.col("_own") > 0))
             .select("request_id").withColumn("_clash", F.lit(True)))
 
@@ -413,9 +414,11 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
     spark = t.spark
     checkpoint_root(spark)
     reqs = (requests if requests is not None else t.crud_requests()).distinct()
-    logged = number_rows(reqs, ["requested_at", "request_id"], 0, out_col="seq").checkpoint()
     initial = t.customers_crud().select(*CUSTOMER_COLS)
-    start_id = max(largest_ids[0], initial.agg(F.max("customer_id")).first()[0] or 0)
+    largest, known = initial.agg(F.max("customer_id"), F.count(F.lit(1))).first()
+    start_id = max(largest_ids[0], largest or 0)
+    tasks = tasks_for(spark, known + (t.raw("crud_requests") if requests is None else requests).count())
+    logged = number_rows(reqs, ["requested_at", "request_id"], 0, out_col="seq", partitions=tasks).checkpoint()
     local_reason = _name_reason()
 
     creates0 = (logged.where(F.col("op") == "create_customer")
@@ -431,14 +434,14 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
     rounds = 0
     while True:
         rounds += 1
-        people = _lifetimes(initial, creates, deletes, start_id).checkpoint()
-        intervals = _email_intervals(people, sets).checkpoint()
+        people = _lifetimes(initial, creates, deletes, start_id, tasks).checkpoint()
+        intervals = _email_intervals(people, sets, tasks).checkpoint()
         c_probe = creates.where(F.col("local").isNull() & F.col("email").isNotNull()).select(
             "request_id", "email", "seq", F.lit(None).cast("bigint").alias("self"))
         s_alive = _alive_at(sets.drop("ok"), people)
         s_probe = s_alive.where(F.col("_alive") & F.col("local").isNull() & F.col("email").isNotNull()).select(
             "request_id", "email", "seq", F.col("customer_id").alias("self"))
-        clash = _clashes(c_probe.unionByName(s_probe), intervals)
+        clash = _clashes(c_probe.unionByName(s_probe), intervals, tasks)
         new_creates = (creates.drop("ok").join(clash, "request_id", "left")
                        .withColumn("ok", F.col("local").isNull() & F.col("_clash").isNull())
                        .drop("_clash").checkpoint())
@@ -469,7 +472,7 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
         .when(F.col("total_amount") < 0, F.lit("negative_amount")))
     start_order = max(largest_ids[1], t.orders_crud().agg(F.max("order_id")).first()[0] or 0)
     new_orders = number_rows(orders_req.where(F.col("reason").isNull()), ["seq"], start_order,
-                             out_col="order_id")
+                             out_col="order_id", partitions=tasks)
     gone = people.where(F.col("death").isNotNull()).select("customer_id")
     all_orders = (t.orders_crud().select(*ORDER_COLS, F.lit(0).cast("long").alias("seq"))
                   .unionByName(new_orders.select("order_id", "customer_id",
@@ -502,7 +505,7 @@ def replay_requests(source, data_dir=None, requests: DataFrame | None = None,
     ended = logged.select(F.col("seq").alias("death"), F.col("requested_at").alias("deleted_at"))
     lives = people.join(ended, "death", "left").select(*CUSTOMER_COLS, "birth", "death", "deleted_at")
     changes = sets.where(F.col("ok")).select("customer_id", "seq", "email", "requested_at")
-    return ReplayResult(customers, orders, outcomes, rounds, lives, changes, all_orders, logged, (start_id, start_order))
+    return ReplayResult(customers, orders, outcomes, rounds, lives, changes, all_orders, logged, (start_id, start_order), tasks)
 
 
 def register_customer_history(source, data_dir=None, output_dir: str | None = None) -> DataFrame:
@@ -524,9 +527,10 @@ def register_customer_history(source, data_dir=None, output_dir: str | None = No
                                   F.col("created_at").alias("valid_from"))
               .unionByName(replay.email_changes.select("customer_id", "seq", F.struct("email").alias("state"),
                                                        F.col("requested_at").alias("valid_from"))))
-    versions = (neighbour_value(states, ["seq"], "state", "before", offset=-1, partition_cols=("customer_id",))
+    versions = (neighbour_value(states, ["seq"], "state", "before", offset=-1, partition_cols=("customer_id",),
+                                partitions=replay.tasks)
                 .where(~F.col("state").eqNullSafe(F.col("before"))).withColumn("one", F.lit(1)))
-    numbered = prefix_sum(versions, ["customer_id"], ["seq"], "one", "earlier")
+    numbered = prefix_sum(versions, ["customer_id"], ["seq"], "one", "earlier", partitions=replay.tasks)
     ends = numbered.select("customer_id", (F.col("earlier") - 1).alias("earlier"), F.col("valid_from").alias("replaced_at"))
     history = (numbered.join(ends, ["customer_id", "earlier"], "left")
                .join(replay.lives.select("customer_id", "name", "deleted_at"), "customer_id")

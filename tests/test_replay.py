@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from fixtures import sf_dir, tables
+from ordersight.functions import keys
 from ordersight.operators import records
 from replay_model import history_sequential, replay_sequential
 
@@ -83,6 +84,20 @@ def test_replay_on_whole_tables(spark, scale):
     _check(result, expected)
 
 
+def test_passes_take_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 10, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        for rows, tasks in ((10 * cores, cores), (10 * cores + 91, cores + 10)):
+            requests = [(i, "set_email", 1, None, f"{i}@x", None, T(2025, 1, 1), T(2025, 1, 1)) for i in range(1, rows)]
+            shop = tables(spark, customers_crud=[(1, "Ana", "a@x", T(2024, 1, 1))], crud_requests=requests)
+            assert records.replay_requests(shop).logged.rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_single_kind_batches(spark):
     folder = sf_dir("sf0.01")
     read = _reader(folder)
